@@ -6,6 +6,8 @@ duplicate checks need, and those pre-aggregate on the map side so a hot group co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,12 @@ def missing_columns(df: DataFrame, required) -> list[str]:
     return [c for c in required if c not in present]
 
 
-def select_required(df: DataFrame, spec: StudySpec = DEFAULT_SPEC, keep_id: bool = True) -> DataFrame:
-    """The five study columns in declared order (the id in front), failing if any is absent."""
+def select_required(df: DataFrame, spec: StudySpec = DEFAULT_SPEC, keep_id: bool = True,
+                    extra: Sequence[str] = ()) -> DataFrame:
+    """The five study columns in declared order (the id in front), failing if any is absent.
+
+    ``extra`` columns (such as a row key) are carried at the end unchanged.
+    """
     required = ([spec.id_column] if keep_id else []) + list(spec.study_columns)
     missing = missing_columns(df, required)
     if missing:
@@ -36,7 +42,7 @@ def select_required(df: DataFrame, spec: StudySpec = DEFAULT_SPEC, keep_id: bool
     cols = [F.col(c) for c in spec.study_columns]
     if keep_id:
         cols.insert(0, F.col(spec.id_column).alias("incidentdetails_id"))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def _missing_coordinate(c: Column) -> Column:
@@ -149,7 +155,7 @@ def quarantine_invalid_reports(df: DataFrame, spec: StudySpec = DEFAULT_SPEC) ->
             .filter(F.col("rule").isNotNull()))
 
 
-def clean_reports(df: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+def clean_reports(df: DataFrame, spec: StudySpec = DEFAULT_SPEC, extra: Sequence[str] = ()) -> DataFrame:
     """Clean study rows: valid on every rule and not the sentinel; hour and time bin derived.
 
     Columns: incidentdetails_id, datetime_pst, severity, x, y, collision_type, hour, time_bin.
@@ -161,9 +167,9 @@ def clean_reports(df: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
               | rules["bounds"])
     typ = F.col(spec.type_column)
     hour = F.hour("datetime_pst")
-    return (select_required(df, spec)
+    return (select_required(df, spec, extra=extra)
             .filter(valid & typ.isin(*spec.classes))
-            .select("incidentdetails_id",
+            .select("incidentdetails_id", *extra,
                     parsed.alias("datetime_pst"),
                     F.col(spec.severity_column).alias("severity"),
                     F.col(spec.x_column).alias("x"),

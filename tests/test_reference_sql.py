@@ -8,9 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from crashlens.plans import evaluation, exploration, quality
+from crashlens.plans import classification, evaluation, exploration, quality
 
-MODULES = [quality, exploration, evaluation]
+MODULES = [quality, exploration, evaluation, classification]
 TABLES = ("accident_reports", "report_extract_lines", "model_scores", "model_parameters", "tuning_grid")
 
 
