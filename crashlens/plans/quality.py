@@ -163,3 +163,14 @@ def sentinel_share(spark: SparkSession, base_dir: str) -> DataFrame:
 SENTINEL_SHARE_SQL = """SELECT count(*) AS total, count(*) FILTER (WHERE COLLISION_TYPE = 'No Collision Stated') AS sentinel_rows,
   CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE COLLISION_TYPE = 'No Collision Stated') / count(*) END
   AS sentinel_percent FROM accident_reports"""
+
+
+def csv_scan(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Parse the agency CSV extracts into typed report rows and append them to a report table."""
+    from crashlens.sources.extracts import parse_extracts
+    from crashlens.sources.tables import read_table
+
+    rows = parse_extracts(read_table(spark, base_dir, "report_extract_lines"))
+    path = new_table_path(output_root or shared_dir(spark), "extract_reports")
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
