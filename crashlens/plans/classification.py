@@ -6,6 +6,7 @@ separate rows and every seeded split is the same under any partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,12 @@ def keyed_classification_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Classification rows with their holdout ``split``."""
-    return splits.holdout_split(keyed_classification_rows(spark, base_dir), ROW_KEY, seed)
+    """Classification rows with their holdout ``split``.
+
+    The rows are persisted first: the exact-size cut counts them and ranks them in two passes.
+    """
+    rows = keyed_classification_rows(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return splits.holdout_split(rows, ROW_KEY, seed)
 
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
