@@ -48,10 +48,10 @@ def parse_extracts(lines: DataFrame, columns: Sequence[tuple[str, str]] = REPORT
     values = F.array(*[F.col(f"_v.f{i}") for i in range(width)])
     recs = recs.select("file_name", "record_no", values.alias("values"))
     first = recs.groupBy("file_name").agg(F.min("record_no").alias("record_no"))
-    # One header row per file; the number of files is small next to the number of records.
-    headers = recs.join(first, ["file_name", "record_no"]).select("file_name", F.col("values").alias("header"))
-    body = recs.join(first.withColumnRenamed("record_no", "_header_no"), "file_name") \
-        .filter(F.col("record_no") != F.col("_header_no")).join(F.broadcast(headers), "file_name")
+    # One header row per file; adaptive execution broadcasts it when the file count is small.
+    headers = recs.join(first, ["file_name", "record_no"]).select("file_name", F.col("values").alias("header"),
+                                                                  F.col("record_no").alias("_header_no"))
+    body = recs.join(headers, "file_name").filter(F.col("record_no") != F.col("_header_no"))
     out = []
     for name, kind in columns:
         raw = F.try_element_at(F.col("values"), F.array_position(F.col("header"), F.lit(name)).cast("int"))

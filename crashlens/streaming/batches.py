@@ -42,6 +42,5 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not fs.exists(path):
         return spark.createDataFrame([], f"{schema}, batch_id long")
     rows = spark.read.schema(f"{schema}, batch_id long, attempt string").parquet(table)
-    # One row per written batch attempt; the table of attempts is as small as the number of batches.
     chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
