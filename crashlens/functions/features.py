@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 
 def time_bin(hour: Column, edges: Sequence[int], labels: Sequence[str]) -> Column:
-    """Label hours by left-closed bins ``[edges[i], edges[i+1])``; hours outside every bin give NULL."""
-    expr = None
+    """Label whole hours by left-closed bins ``[edges[i], edges[i+1])``; other values give NULL.
+
+    A literal hour-to-label map keeps ``hour`` referenced once, so an inlined hour expression
+    is not repeated once per bin.
+    """
+    pairs = []
     for low, high, label in zip(edges[:-1], edges[1:], labels):
-        cond = (hour >= low) & (hour < high)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+        for h in range(int(low), int(high)):
+            pairs += [F.lit(h), F.lit(label)]
+    return F.try_element_at(F.create_map(*pairs), hour.cast("int"))
 
 
 def hour_angle(hour: Column, period: int = 24) -> Column:
