@@ -52,3 +52,15 @@ def test_round_trip_binds_by_header_name(spark):
         assert row["ADDRESS"] == (None if rec["ADDRESS"] in ("NA", "", "N/A", "null", "None") else rec["ADDRESS"])
         assert row["killed_total"] == (1 if rec["killed_total"] == "1" else None)
         assert row["X"] == float(rec["X"]) and row["injured_driver"] == int(rec["injured_driver"])
+
+
+def test_csv_file_reader_types_by_name(spark, tmp_path):
+    from crashlens.sources.csv_files import read_report_csv
+
+    path = tmp_path / "reports.csv"
+    path.write_text("X,Y,SEVERITY\n121.0,14.6,Fatal\nN/A,14.7,\n")
+    df = read_report_csv(spark, str(path))
+    assert df.columns == ["X", "Y", "SEVERITY"]
+    rows = df.collect()
+    assert len(rows) == 2 and rows[0]["X"] == 121.0 and rows[1]["X"] is None and rows[1]["SEVERITY"] is None
+    assert dict(df.dtypes) == {"X": "double", "Y": "double", "SEVERITY": "string"}

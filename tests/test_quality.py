@@ -130,3 +130,15 @@ def test_clean_rows_survive_repartitioning(spark, data_root):
     a = quality.clean_reports(raw).groupBy("collision_type").count().collect()
     b = quality.clean_reports(raw.repartition(7, F.col("X"))).groupBy("collision_type").count().collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_hot_duplicate_group_is_counted_exactly(spark):
+    # One key holds a third of the rows; the pre-aggregated group-by and semi-join keep results exact.
+    hot = [("h", "2016-01-01 08:00", "Fatal", 121.0, 14.6, "Head-On", 0)] * 300
+    rest = [(str(i), "2016-01-01 08:00", "Fatal", 121.0, 14.5 + i / 1e4, "Head-On", i) for i in range(600)]
+    df = spark.createDataFrame(hot + rest, RAW_SCHEMA).repartition(8)
+    assert quality.duplicate_members(df).count() == 300
+    counts = {r["scope"]: (r["surplus"], r["groups"]) for r in quality.duplicate_counts(df.drop("EXTRA_COL")).collect()}
+    assert counts["study_columns"] == (299, 1) and counts["record_id"] == (299, 1)
+    audit = quality.audit_table(df).first()
+    assert audit["rows"] == 900 and audit["duplicate_rows"] == 299
