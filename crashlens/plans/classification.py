@@ -116,3 +116,17 @@ MLP_PREDICT_SQL = _scoring_sql("mlp_tuned", hidden=True)
 SCORED_TEST_OUTPUT_SQL = (
     f"SELECT incidentdetails_id, 'softmax_tuned' AS model, label, prediction, probability FROM ({SOFTMAX_PREDICT_SQL}) "
     f"UNION ALL SELECT incidentdetails_id, 'mlp_tuned', label, prediction, probability FROM ({MLP_PREDICT_SQL})")
+
+
+def model_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both stored models read into fitted-model values and written back as a parameter table.
+
+    The round trip is exact, so the table is also the form the trainers return their models in.
+    """
+    stored = read_table(spark, base_dir, "model_parameters")
+    fitted = {name: models.load_model(stored, name) for name in ("softmax_tuned", "mlp_tuned")}
+    return models.model_table(spark, fitted)
+
+
+MODEL_PARAMETERS_SQL = """SELECT DISTINCT model, layer, CAST("row" AS INTEGER) AS "row", CAST(col AS INTEGER) AS col, value
+FROM model_parameters WHERE model IN ('softmax_tuned', 'mlp_tuned')"""
