@@ -33,10 +33,16 @@ LOCAL_OFFSET_MINUTES = 480
 def _first_parse(text: Column, formats) -> Column:
     """Wall-clock time from the first format that reads the whole text, else NULL.
 
-    ``try_to_timestamp`` reads in the session zone; the library's sessions use UTC, which has no
-    daylight-saving gaps, so the cast back to ``timestamp_ntz`` returns the written wall clock.
+    ``try_to_timestamp`` only tells whether a format reads the text; the value itself comes from
+    ``to_timestamp_ntz``, which never applies a zone, so daylight-saving rules of the session zone
+    cannot move the wall clock.
     """
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    parsed = None
+    for f in formats:
+        valid = F.try_to_timestamp(text, F.lit(f)).isNotNull()
+        value = F.to_timestamp_ntz(text, F.lit(f))
+        parsed = F.when(valid, value) if parsed is None else parsed.when(valid, value)
+    return parsed
 
 
 def parse_local_time(text: Column, local_offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:

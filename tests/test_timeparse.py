@@ -46,3 +46,14 @@ def test_result_type_is_wall_clock(spark):
     out = df.select(parse_local_time(F.col("t")).alias("p"))
     assert out.schema["p"].dataType.simpleString() == "timestamp_ntz"
     assert out.select(F.hour("p")).first()[0] == 8
+
+
+def test_wall_clock_ignores_session_daylight_saving(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2010-03-14 02:30:00",), ("3/14/2010 2:30 AM",)], "t string")
+        got = [r[0] for r in df.select(parse_local_time(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2010, 3, 14, 2, 30)] * 2
