@@ -21,10 +21,21 @@ ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2})
 SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?( [AaPp][Mm])?$"
 OFFSET_PATTERN = r"([+-])(\d{2}):(\d{2})$"
 
-# Spark datetime patterns tried in order; single letters accept one or two digits.
-ISO_FORMATS = ("yyyy-M-d H:m:s", "yyyy-M-d'T'H:m:s", "yyyy-M-d H:m", "yyyy-M-d'T'H:m")
-MONTH_FIRST_FORMATS = ("M/d/yyyy H:m:s", "M/d/yyyy H:m", "M/d/yyyy h:m:s a", "M/d/yyyy h:m a")
-DAY_FIRST_FORMATS = ("d/M/yyyy H:m:s", "d/M/yyyy H:m", "d/M/yyyy h:m:s a", "d/M/yyyy h:m a")
+# Each text shape with the Spark datetime patterns that may read it, tried in order; single
+# letters accept one or two digits. Slash dates try month first, then day first.
+_D = r"\d{1,2}"
+ISO_SHAPES = (
+    (rf"^\d{{4}}-{_D}-{_D} {_D}:{_D}:{_D}$", ("yyyy-M-d H:m:s",)),
+    (rf"^\d{{4}}-{_D}-{_D}T{_D}:{_D}:{_D}$", ("yyyy-M-d'T'H:m:s",)),
+    (rf"^\d{{4}}-{_D}-{_D} {_D}:{_D}$", ("yyyy-M-d H:m",)),
+    (rf"^\d{{4}}-{_D}-{_D}T{_D}:{_D}$", ("yyyy-M-d'T'H:m",)),
+)
+SLASH_SHAPES = (
+    (rf"^{_D}/{_D}/\d{{4}} {_D}:{_D}:{_D}$", ("M/d/yyyy H:m:s", "d/M/yyyy H:m:s")),
+    (rf"^{_D}/{_D}/\d{{4}} {_D}:{_D}$", ("M/d/yyyy H:m", "d/M/yyyy H:m")),
+    (rf"^{_D}/{_D}/\d{{4}} {_D}:{_D}:{_D} [AaPp][Mm]$", ("M/d/yyyy h:m:s a", "d/M/yyyy h:m:s a")),
+    (rf"^{_D}/{_D}/\d{{4}} {_D}:{_D} [AaPp][Mm]$", ("M/d/yyyy h:m a", "d/M/yyyy h:m a")),
+)
 
 # The study's local zone, UTC+8, in minutes.
 LOCAL_OFFSET_MINUTES = 480
@@ -45,6 +56,16 @@ def _first_parse(text: Column, formats) -> Column:
     return parsed
 
 
+def _by_shape(text: Column, shapes) -> Column:
+    """Parse with the formats of the one shape the text has; NULL when it has none."""
+    expr = None
+    for pattern, formats in shapes:
+        cond = text.rlike(pattern)
+        parsed = _first_parse(text, formats)
+        expr = F.when(cond, parsed) if expr is None else expr.when(cond, parsed)
+    return expr
+
+
 def parse_local_time(text: Column, local_offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
     """``timestamp_ntz`` on the local wall clock, or NULL when the text is not a valid date-time."""
     s = F.trim(text)
@@ -52,13 +73,12 @@ def parse_local_time(text: Column, local_offset_minutes: int = LOCAL_OFFSET_MINU
     offset = ((F.regexp_extract(s, OFFSET_PATTERN, 2).try_cast("int") * 60
                + F.regexp_extract(s, OFFSET_PATTERN, 3).try_cast("int"))
               * F.when(sign == "-", -1).otherwise(1))
-    wall = _first_parse(F.regexp_replace(s, OFFSET_PATTERN, ""), ISO_FORMATS)
+    wall = _by_shape(F.regexp_replace(s, OFFSET_PATTERN, ""), ISO_SHAPES)
     iso = F.when(sign == "", wall).otherwise(
         F.when(offset.between(-18 * 60, 18 * 60),
                F.timestamp_add("MINUTE", F.lit(local_offset_minutes) - offset, wall)))
-    slash = F.coalesce(_first_parse(s, MONTH_FIRST_FORMATS), _first_parse(s, DAY_FIRST_FORMATS))
     return (F.when(s.rlike(ISO_PATTERN), iso)
-            .when(s.rlike(SLASH_PATTERN), slash))
+            .when(s.rlike(SLASH_PATTERN), _by_shape(s, SLASH_SHAPES)))
 
 
 def unparsed(text: Column, parsed: Column) -> Column:
