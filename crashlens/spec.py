@@ -1,4 +1,4 @@
-"""The study contract: column roles, closed domains, the sentinel, the study box and the bins.
+"""The study definition: column roles, closed domains, the sentinel, the study box and the bins.
 
 Every operator takes a ``StudySpec`` so that a table with other names or domains can be analysed
 without touching the code. ``DEFAULT_SPEC`` describes the ring-road incident reports.
