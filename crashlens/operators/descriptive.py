@@ -71,11 +71,21 @@ def coordinate_statistics(clean: DataFrame, axes: tuple[str, ...] = ("x", "y"))
 
 def coordinate_statistics_approx(clean: DataFrame, axes: tuple[str, ...] = ("x", "y"),
                                  accuracy: int = 10000) -> DataFrame:
-    """Exact count, mean and extremes with Greenwald-Khanna quartiles (rank error <= n/accuracy)."""
-    measures = [("count", F.count), ("mean", F.avg), ("min", F.min), ("max", F.max)] + [
-        (name, lambda v, p=p: F.percentile_approx(v, p, accuracy))
-        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
-    return _per_axis(clean, axes, measures)
+    """Exact count, mean and extremes with approximate quartiles (rank error <= n/accuracy).
+
+    One mergeable quantile sketch per axis serves all three quartiles.
+    """
+    aggs = []
+    for axis in axes:
+        v = F.col(axis)
+        aggs += [F.count(v).alias(f"{axis}__count"), F.avg(v).alias(f"{axis}__mean"),
+                 F.min(v).alias(f"{axis}__min"), F.max(v).alias(f"{axis}__max"),
+                 F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"{axis}__q")]
+    rows = [F.struct(F.lit(axis.upper()).alias("axis"),
+                     *[F.col(f"{axis}__{m}").alias(m) for m in ("count", "mean", "min", "max")],
+                     F.col(f"{axis}__q")[0].alias("q1"), F.col(f"{axis}__q")[1].alias("median"),
+                     F.col(f"{axis}__q")[2].alias("q3")) for axis in axes]
+    return clean.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def coordinate_correlation(clean: DataFrame, x: str = "x", y: str = "y") -> DataFrame:

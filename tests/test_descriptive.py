@@ -130,3 +130,22 @@ def test_chi_square_tail_matches_closed_form():
     h = 1500.0
     want = -h + math.log(1 + h + h * h / 2)
     assert math.isclose(chi2_log_sf(3000.0, 6), want, rel_tol=1e-12)
+
+
+def test_approximate_quartiles_stay_within_rank_bound(spark, data_root):
+    import os
+
+    import numpy as np
+
+    from crashlens.operators.quality import clean_reports
+    from crashlens.sources.tables import read_reports
+
+    clean = clean_reports(read_reports(spark, os.path.join(data_root, "sf0.01")))
+    values = np.sort(np.array([r[0] for r in clean.select("x").collect()]))
+    n = len(values)
+    row = {r["axis"]: r for r in descriptive.coordinate_statistics_approx(clean).collect()}["X"]
+    assert row["count"] == n and row["min"] == values[0] and row["max"] == values[-1]
+    for p, q in ((0.25, row["q1"]), (0.5, row["median"]), (0.75, row["q3"])):
+        assert q in set(values.tolist())
+        lo, hi = np.searchsorted(values, q, "left"), np.searchsorted(values, q, "right")
+        assert lo - 0.001 * n <= p * n <= hi + 0.001 * n
