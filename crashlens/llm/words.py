@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
@@ -91,7 +91,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64."""
     global _powers
     if len(_powers[0]) < n:
@@ -106,16 +106,16 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
-    up, _ = _powers_to(len(data) + 1)
+    up, _ = powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
+    np.cumsum(BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
     return sums
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span: a polynomial from prefix sums, then mixed."""
     sums = prefix_sums(data)
-    _, down = _powers_to(len(data) + 1)
+    _, down = powers_to(len(data) + 1)
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
