@@ -28,11 +28,12 @@ def piece_probabilities(labelled: DataFrame, model: bytes, text_column: str = "t
                         training_docs: int = TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages in order and the probability of each piece in each, with one more column for single bytes.
 
-    Learnt from about ``training_docs`` labelled texts, drawn by a hash of the text with equal shares for
+    Learnt from about ``training_docs`` labelled texts, drawn by a hash of the row with equal shares for
     all languages. Fails if there are more than MOST_LANGUAGES languages.
     """
     usable = labelled.filter(F.col(lang_column).isNotNull() & (F.length(text_column) > 0)).select(
-        F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
+        F.col(lang_column).alias("lang"), F.col(text_column).alias("text"),
+        F.xxhash64(*[F.col(c) for c in labelled.columns]).alias("draw"))
     sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n"))
              .limit(MOST_LANGUAGES + 1).collect()}
     if len(sizes) > MOST_LANGUAGES:
@@ -43,7 +44,7 @@ def piece_probabilities(labelled: DataFrame, model: bytes, text_column: str = "t
     if languages:
         share = training_docs / len(languages)
         rates = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, share / n)])
-        drawn = usable.filter(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < 1_000_000 * rates[F.col("lang")])
+        drawn = usable.filter(F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * rates[F.col("lang")]).drop("draw")
 
         def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             processor = sentencepiece.SentencePieceProcessor(model_proto=model)
