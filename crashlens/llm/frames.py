@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashlens.session import new_table_path, shared_dir
 
@@ -32,6 +33,11 @@ def restore(df: DataFrame, columns: list[str], **results: Column) -> DataFrame:
     return df.select(*out, *[column.alias(name) for name, column in results.items() if name not in columns])
 
 
+def with_carried(working: DataFrame, results: str) -> StructType:
+    """The schema of the carried columns followed by ``results``, such as "score double"."""
+    return StructType([working.schema[CARRIED], *StructType.fromDDL(results)])
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the cluster's shared folder and read it back.
 

@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import CARRIED, carry, documents, restore
+from crashlens.llm.frames import CARRIED, carry, documents, restore, with_carried
 from crashlens.llm.prefix_trie import Pieces, prefix_scores, vocabulary_model, word_batches
 
 TRAINING_DOCS = 20_000
@@ -97,8 +97,7 @@ def identify_language(docs: DataFrame, languages: list[str], chances: np.ndarray
         return restore(carry(docs), docs.columns, lang_pred=F.lit(UNKNOWN), score=F.lit(0.0))
     text = F.col(text_column)
     working = carry(docs, text=text, known=F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
-    carried = working.schema[CARRIED].dataType.simpleString()
-    found = working.mapInArrow(run, f"{CARRIED} {carried}, lang_pred string, score double")
+    found = working.mapInArrow(run, with_carried(working, "lang_pred string, score double"))
     return restore(found, docs.columns, lang_pred=F.col("lang_pred"), score=F.col("score"))
 
 

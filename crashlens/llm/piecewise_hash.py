@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import CARRIED, carry, restore
+from crashlens.llm.frames import CARRIED, carry, restore, with_carried
 from crashlens.llm.words import flat_bytes, mixed, powers_to, prefix_sums, span_hashes, text_slices
 
 CONTEXT_BYTES = 7
@@ -76,7 +76,7 @@ def add_piecewise_hashes(docs: DataFrame, **results: str) -> DataFrame:
 
     working = carry(docs, **{name: F.col(column) for name, column in results.items()})
     types = ", ".join(f"{name} string" for name in results)
-    hashed = working.mapInArrow(run, f"{CARRIED} {working.schema[CARRIED].dataType.simpleString()}, {types}")
+    hashed = working.mapInArrow(run, with_carried(working, types))
     return restore(hashed, docs.columns, **{name: F.col(name) for name in results})
 
 

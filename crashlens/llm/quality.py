@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import CARRIED, carry, documents, restore
+from crashlens.llm.frames import CARRIED, carry, documents, restore, with_carried
 from crashlens.llm.words import Words, flat_bytes, mixed, split_words, text_slices
 
 TRAINING_DOCS = 8_000
@@ -195,8 +195,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text
 
     text = F.col(text_column)
     working = carry(docs, text=text, filled=F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    carried = working.schema[CARRIED].dataType.simpleString()
-    return restore(working.mapInArrow(run, f"{CARRIED} {carried}, quality double"), docs.columns, quality=F.col("quality"))
+    return restore(working.mapInArrow(run, with_carried(working, "quality double")), docs.columns, quality=F.col("quality"))
 
 
 def only_prose(docs: DataFrame, text_column: str = "text") -> DataFrame:

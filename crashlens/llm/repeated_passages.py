@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.blocks import with_blocks
-from crashlens.llm.frames import CARRIED, carry, documents, restore
+from crashlens.llm.frames import CARRIED, carry, documents, restore, with_carried
 from crashlens.llm.words import mixed, split_words, text_slices, window_hashes
 
 WIDTH = 13
@@ -199,7 +199,6 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     """
     order = F.coalesce(F.col(id_column), F.lit(2**63 - 2))
     working = with_blocks(carry(docs, id=order, text=F.col(text_column)), F.col("id"), F.col("text"), block_bytes)
-    carried = working.schema[CARRIED].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     owners = 1 + size // block_bytes
 
@@ -212,7 +211,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     sent = working.groupBy("block").applyInArrow(send, "owner int, block int, hashes binary")
     seen = sent.groupBy("owner").applyInArrow(seen_earlier, "block int, hashes binary")
     kept = working.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(
-        locate, f"{CARRIED} {carried}, n_words long, n_removed long, kept_text string")
+        locate, with_carried(working, "n_words long, n_removed long, kept_text string"))
     return restore(kept, docs.columns, n_words=F.col("n_words"), n_removed=F.col("n_removed"),
                    kept_text=F.col("kept_text"))
 

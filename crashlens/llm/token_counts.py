@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import CARRIED, carry, documents, restore
+from crashlens.llm.frames import CARRIED, carry, documents, restore, with_carried
 from crashlens.llm.prefix_trie import Pieces, prefix_scores, vocabulary_model, word_batches
 
 _UNIT = 1_000_000
@@ -50,8 +50,7 @@ def count_tokens(docs: DataFrame, model: bytes, text_column: str = "text") -> Da
             yield pa.RecordBatch.from_arrays([batch[CARRIED], pa.array(counts)], [CARRIED, "n_tokens"])
 
     working = carry(docs, text=F.col(text_column))
-    carried = working.schema[CARRIED].dataType.simpleString()
-    counted = working.mapInArrow(run, f"{CARRIED} {carried}, n_tokens long")
+    counted = working.mapInArrow(run, with_carried(working, "n_tokens long"))
     return restore(counted, docs.columns, n_tokens=F.col("n_tokens"))
 
 

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import CARRIED, carry, documents, restore
+from crashlens.llm.frames import CARRIED, carry, documents, restore, with_carried
 
 TRAINING_DOCS = 3_000
 THRESHOLD = 0.3
@@ -148,8 +148,7 @@ def score_toxicity(docs: DataFrame, model: Model | None, text_column: str = "tex
     if model is None:
         return restore(carry(docs), docs.columns, toxicity=F.lit(0.0))
     working = carry(docs, text=F.col(text_column))
-    carried = working.schema[CARRIED].dataType.simpleString()
-    scored = working.mapInArrow(run, f"{CARRIED} {carried}, toxicity double")
+    scored = working.mapInArrow(run, with_carried(working, "toxicity double"))
     return restore(scored, docs.columns, toxicity=F.col("toxicity"))
 
 
