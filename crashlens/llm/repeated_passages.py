@@ -27,7 +27,7 @@ from crashlens.llm.frames import CARRIED, carry, documents, restore, with_carrie
 from crashlens.llm.words import mixed, split_words, text_slices, window_hashes
 
 WIDTH = 13
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 SHARD_PHRASES = 20_000
 _KEPT_BYTES = 6
 # A word is spelt with three letters of 64; each position has letters of its own, so matches begin at words.
