@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKET_BITS = 16
+
 
 def running_totals(df: DataFrame, groups: Sequence[str], bucket: Column, order: Sequence[Column],
                    values: Sequence[str], suffix: str = "_cum") -> DataFrame:
@@ -34,16 +36,8 @@ def running_totals(df: DataFrame, groups: Sequence[str], bucket: Column, order:
         *[(F.col(f"_o_{v}") + F.sum(v).over(within)).alias(f"{v}{suffix}") for v in values])
 
 
-def hash_bucket_bits(rows: int, target_bucket_rows: int = 1_000_000, max_bits: int = 24) -> int:
-    """Number of leading hash bits that keeps each bucket near ``target_bucket_rows`` rows."""
-    bits = 0
-    while bits < max_bits and rows > target_bucket_rows * (1 << bits):
-        bits += 1
-    return bits
-
-
 def rank_within(df: DataFrame, groups: Sequence[str], key: str, tiebreak: Sequence[str],
-                bits: int, name: str = "rank") -> DataFrame:
+                bits: int = BUCKET_BITS, name: str = "rank") -> DataFrame:
     """0-based rank of each row within ``groups`` ordered by (``key``, ``tiebreak``).
 
     ``key`` is a uniformly distributed long (a seeded hash), so its top ``bits`` bits cut each group

@@ -1,7 +1,7 @@
 """Classification jobs: feature rows with a stable row key, splits, folds and scoring.
 
-The row key is each record's (file, position) in the source table, so repeated reports stay
-separate rows and every seeded split is the same under any partitioning.
+The row key comes from each record's content and the number of the copy, so repeated reports stay
+separate rows and every seeded split is the same however the table is stored or partitioned.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from crashlens.operators import features, models, quality, splits
 from crashlens.plans.exploration import PREPARE_CLASSIFICATION_SQL
 from crashlens.session import new_table_path, shared_dir
-from crashlens.sources.tables import read_reports, read_table, row_key_column
+from crashlens.sources.tables import read_reports, read_table, with_row_key
 
 ROW_KEY = "row_key"
+# What the jobs read of a report; rows that agree in these are interchangeable.
+KEYED_COLUMNS = ("INCIDENTDETAILS_ID", "DATETIME_PST", "SEVERITY", "X", "Y", "COLLISION_TYPE")
 
 
 def keyed_classification_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classification rows of the clean reports, each with its source row key."""
-    raw = read_reports(spark, base_dir).withColumn(ROW_KEY, row_key_column())
+    raw = with_row_key(read_reports(spark, base_dir), KEYED_COLUMNS, ROW_KEY)
     clean = quality.clean_reports(raw, extra=[ROW_KEY])
     return features.classification_rows(clean, keep=["incidentdetails_id", ROW_KEY])
 

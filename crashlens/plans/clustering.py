@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import clusters, descriptive, features, kmeans, quality
+from crashlens.plans.classification import KEYED_COLUMNS, ROW_KEY
 from crashlens.session import new_table_path, shared_dir
-from crashlens.sources.tables import read_reports, row_key_column
+from crashlens.sources.tables import read_reports, with_row_key
 from crashlens.spec import DEFAULT_SPEC
 
-ROW_KEY = "row_key"
 CLEAN_COLUMNS = ("incidentdetails_id", "datetime_pst", "severity", "x", "y", "collision_type", "hour", "time_bin")
 
 
 def feature_rows(spark: SparkSession, base_dir: str, include_year: bool = False):
     """Clean rows with their row key, the clustering features and the fitted scalers."""
-    raw = read_reports(spark, base_dir).withColumn(ROW_KEY, row_key_column())
+    raw = with_row_key(read_reports(spark, base_dir), KEYED_COLUMNS, ROW_KEY)
     clean = quality.clean_reports(raw, extra=[ROW_KEY])
     return features.cluster_features(clean, include_year, keep=[*CLEAN_COLUMNS, ROW_KEY])
 
@@ -100,8 +100,8 @@ def _chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def k_sweep(spark: SparkSession, base_dir: str, k_values=range(1, 11), n_init: int = 20, seed: int = 42,
-            feature_sets=(False, True)) -> DataFrame:
-    """WCSS, its reduction, silhouette and cluster sizes for each k, with and without the year."""
+            feature_sets=(False,)) -> DataFrame:
+    """WCSS, its reduction, silhouette and cluster sizes for each k; ``feature_sets`` says whether to add the year."""
     parts = []
     for include_year in feature_sets:
         table, _ = feature_rows(spark, base_dir, include_year)
@@ -140,7 +140,7 @@ def window_by(groups):
 
 def wcss_reduction(spark: SparkSession, base_dir: str) -> DataFrame:
     """WCSS reduction between consecutive k of the sweep without the year."""
-    sweep = k_sweep(spark, base_dir, feature_sets=(False,))
+    sweep = k_sweep(spark, base_dir)
     return sweep.select("k", "wcss", "reduction")
 
 
@@ -150,7 +150,7 @@ def cluster_and_test(spark: SparkSession, base_dir: str, k: int = 2, output_root
     The sweep, profiles and test are written as tables; the returned row summarises the test.
     """
     root = output_root or shared_dir(spark)
-    k_sweep(spark, base_dir).write.parquet(new_table_path(root, "k_sweep"))
+    k_sweep(spark, base_dir, feature_sets=(False, True)).write.parquet(new_table_path(root, "k_sweep"))
     labelled, fitted = fit(spark, base_dir, k)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     clusters.cluster_summary(labelled).write.parquet(new_table_path(root, "cluster_summary"))

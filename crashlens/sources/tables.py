@@ -6,7 +6,9 @@ its column pruning and filter pushdown.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,14 +25,13 @@ def read_reports(spark: SparkSession, base_dir: str, name: str = "accident_repor
     return read_table(spark, base_dir, name)
 
 
-def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
-    """Attach a key that tells identical copies of a row apart.
+def with_row_key(df: DataFrame, columns: Sequence[str], name: str = "row_key") -> DataFrame:
+    """The given columns, and a key that tells identical rows apart.
 
-    It is the (file, row position) of the record in its Parquet file, so it does not depend on how
-    the files are split into partitions. Only valid directly on a Parquet scan.
+    The key is a hash of the row's content and the number of the copy, so it depends neither on how the
+    table is stored nor on how it is partitioned. Copies are counted before they are shuffled.
     """
-    return df.withColumn(name, row_key_column())
-
-
-def row_key_column() -> Column:
-    return F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("pos"))
+    counted = df.groupBy(*columns).agg(F.count("*").cast("int").alias("copies"))
+    content = (F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns), F.explode(F.sequence(F.lit(1), "copies")))
+    return counted.select(*columns, *[c.alias(f"{name}_{i}") for i, c in enumerate(content)]).select(
+        *columns, F.struct(*[f"{name}_{i}" for i in range(3)]).alias(name))

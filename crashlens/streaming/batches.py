@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -19,19 +18,19 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    """True when some attempt of this batch finished writing."""
-    path, fs = _hadoop_path(spark, f"{table.rstrip('/')}/batch_id={batch_id}")
+def committed_attempts(spark: SparkSession, table: str, batch: str) -> list[str]:
+    """Folders of the attempts at a batch that finished writing, in order."""
+    path, fs = _hadoop_path(spark, f"{table.rstrip('/')}/{batch}")
     if not fs.exists(path):
-        return False
+        return []
     jvm = spark.sparkContext._jvm
-    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-               for status in fs.listStatus(path) if status.isDirectory())
+    return sorted(status.getPath().toString() for status in fs.listStatus(path) if status.isDirectory()
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
 
 
 def write_batch(frame: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows unless an earlier attempt of the same batch already committed."""
-    if batch_committed(frame.sparkSession, table, batch_id):
+    if committed_attempts(frame.sparkSession, table, f"batch_id={batch_id}"):
         return
     frame.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
@@ -39,8 +38,10 @@ def write_batch(frame: DataFrame, table: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed batches of a table, one attempt per batch, with its ``batch_id``."""
     path, fs = _hadoop_path(spark, table)
-    if not fs.exists(path):
+    batches = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
+    finished = [attempts[0] for batch in batches if batch.startswith("batch_id=")
+                and (attempts := committed_attempts(spark, table, batch))]
+    if not finished:
         return spark.createDataFrame([], f"{schema}, batch_id long")
-    rows = spark.read.schema(f"{schema}, batch_id long, attempt string").parquet(table)
-    chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    reader = spark.read.schema(f"{schema}, batch_id long, attempt string").option("basePath", table)
+    return reader.parquet(*finished).drop("attempt")

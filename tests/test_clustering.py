@@ -1,17 +1,17 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import clusters, descriptive, features, kmeans
 
 
 def _groups(spark):
-    rows = []
-    for i in range(10):
-        rows.append((f"s{i}", 120.98 + 0.001 * i, 14.52 + 0.001 * i, 8, "Property", "Rear-End", 2015))
-        rows.append((f"n{i}", 121.06 + 0.001 * i, 14.66 + 0.001 * i, 20, "Injury", "Side Swipe", 2016))
+    # Made up: twelve night incidents at a dock and eight afternoon ones on a hill.
+    rows = [(f"dock{i}", 120.965 + 0.002 * (i % 4), 14.64 + 0.003 * (i // 4), 2 + i % 2, "Injury", "Hit Object", 2009)
+            for i in range(12)]
+    rows += [(f"hill{i}", 121.07 - 0.001 * i, 14.515 + 0.002 * (i % 3), 13, "Property", "Multiple", 2012)
+             for i in range(8)]
     df = spark.createDataFrame(rows, "incidentdetails_id string, x double, y double, hour int, severity string, "
                                      "collision_type string, year int")
     return df.withColumn("datetime_pst", F.make_timestamp_ntz(F.col("year"), F.lit(6), F.lit(1), F.col("hour"),
@@ -37,7 +37,7 @@ def test_kmeans_separates_groups_and_cost_falls(spark):
     got = {r["incidentdetails_id"][0]: set() for r in labelled.collect()}
     for r in labelled.collect():
         got[r["incidentdetails_id"][0]].add(r["cluster"])
-    assert got["s"] != got["n"] and len(got["s"]) == len(got["n"]) == 1
+    assert got == {"d": {1}, "h": {2}}
     cost = clusters.cluster_cost(labelled, features.CLUSTER_FEATURES).first()
     assert math.isclose(cost["wcss"], fits[2].wcss, rel_tol=1e-9)
     cents = clusters.cluster_centroids(labelled, features.CLUSTER_FEATURES).collect()
@@ -85,20 +85,29 @@ def test_single_cluster_silhouette_is_null(spark):
 
 
 def test_summary_and_composition(spark):
-    df = _groups(spark).withColumn("cluster", F.when(F.col("incidentdetails_id").startswith("s"), 1).otherwise(2))
+    df = _groups(spark).withColumn("cluster", F.when(F.col("incidentdetails_id").startswith("dock"), 1).otherwise(2))
     summary = {r["cluster"]: r for r in clusters.cluster_summary(df).collect()}
-    assert summary[1]["size"] + summary[2]["size"] == 20 and summary[1]["modal_hour"] == 8
-    assert math.isclose(summary[2]["circular_mean_hour"], 20.0)
+    assert (summary[1]["size"], summary[2]["size"]) == (12, 8) and summary[1]["modal_hour"] == 2
+    assert math.isclose(summary[1]["circular_mean_hour"], 2.5) and math.isclose(summary[2]["circular_mean_hour"], 13.0)
     comp = clusters.cluster_composition(df, [("severity", "severity", ["Property", "Injury", "Fatal"])]).collect()
     by = {(r["cluster"], r["value"]): r["percentage"] for r in comp}
-    assert by[(1, "Property")] == 100.0 and by[(1, "Fatal")] == 0.0
+    assert by[(1, "Injury")] == 100.0 and by[(1, "Fatal")] == 0.0
 
 
-@pytest.mark.parametrize("cells, dof", [([(1, "a", 4), (1, "b", 3), (1, "c", 2), (2, "a", 2), (2, "b", 3), (2, "c", 4)], 2)])
-def test_expected_counts_keep_totals(spark, cells, dof):
-    rows = [(c, t) for c, t, n in cells for _ in range(n)]
-    df = spark.createDataFrame(rows, "cluster int, collision_type string")
-    out = descriptive.contingency_cells(df, "cluster", "collision_type").toPandas()
-    assert math.isclose(out.groupby("cluster")["expected"].sum()[1], 9.0)
-    assert descriptive.chi_square_summary(descriptive.contingency_cells(df, "cluster", "collision_type"),
-                                          "cluster", "collision_type").first()["dof"] == dof
+def test_expected_counts_keep_totals(spark):
+    counts = [(1, "u", 5), (1, "v", 1), (2, "u", 2), (2, "v", 6), (3, "u", 1), (3, "v", 3)]
+    df = spark.createDataFrame([(c, t) for c, t, n in counts for _ in range(n)], "cluster int, collision_type string")
+    cells = descriptive.contingency_cells(df, "cluster", "collision_type")
+    expected = cells.toPandas().groupby("cluster")["expected"].sum()
+    assert all(math.isclose(expected[c], n) for c, n in ((1, 6), (2, 8), (3, 4)))
+    assert descriptive.chi_square_summary(cells, "cluster", "collision_type").first()["dof"] == 2
+
+
+def test_sweep_has_a_row_per_k_and_its_reductions(spark, data_root):
+    from crashlens.plans import clustering
+
+    rows = clustering.k_sweep(spark, f"{data_root}/sf0.001", k_values=(1, 2, 3), n_init=2).orderBy("k").collect()
+    assert [(r["include_year"], r["k"]) for r in rows] == [(False, 1), (False, 2), (False, 3)]
+    assert rows[0]["reduction"] is None and rows[0]["silhouette"] is None
+    for before, after in zip(rows, rows[1:]):
+        assert math.isclose(after["reduction"], 100 * (before["wcss"] - after["wcss"]) / before["wcss"])

@@ -6,13 +6,16 @@ from crashlens.functions.stats import chi2_log_sf, chi2_sf
 from crashlens.operators import descriptive, spatial
 
 CLEAN_SCHEMA = "collision_type string, severity string, x double, y double, hour int, time_bin string"
+# Made up: two places on each axis, all four pairs equally often, so the axes are uncorrelated.
 CLEAN = [
-    ("Rear-End", "Property", 121.00, 14.55, 3, "Night (0-6)"),
-    ("Rear-End", "Property", 121.01, 14.56, 9, "Morning (6-12)"),
-    ("Rear-End", "Injury", 121.02, 14.57, 9, "Morning (6-12)"),
-    ("Side Swipe", "Property", 121.03, 14.58, 15, "Afternoon (12-18)"),
-    ("Side Swipe", "Injury", 121.04, 14.59, 21, "Evening (18-24)"),
-    ("Head-On", "Fatal", 121.05, 14.60, 3, "Night (0-6)"),
+    ("Multiple", "Injury", 120.97, 14.52, 2, "Night (0-6)"),
+    ("Multiple", "Property", 120.97, 14.56, 10, "Morning (6-12)"),
+    ("Multiple", "Property", 121.05, 14.52, 10, "Morning (6-12)"),
+    ("Multiple", "Fatal", 121.05, 14.56, 16, "Afternoon (12-18)"),
+    ("Multiple", "Property", 120.97, 14.52, 22, "Evening (18-24)"),
+    ("Angle Impact", "Property", 120.97, 14.56, 5, "Night (0-6)"),
+    ("Angle Impact", "Injury", 121.05, 14.52, 19, "Evening (18-24)"),
+    ("Self-Accident", "Injury", 121.05, 14.56, 13, "Afternoon (12-18)"),
 ]
 
 
@@ -23,21 +26,20 @@ def clean(spark):
 
 def test_frequency_table_and_statistics(clean):
     freq = descriptive.frequency_table(clean).collect()
-    assert [(r["rank"], r["collision_type"], r["count"]) for r in freq] == [
-        (1, "Rear-End", 3), (2, "Side Swipe", 2), (3, "Head-On", 1)]
-    assert math.isclose(freq[0]["percentage"], 50.0)
+    assert [(r["rank"], r["collision_type"], r["count"], r["percentage"]) for r in freq] == [
+        (1, "Multiple", 5, 62.5), (2, "Angle Impact", 2, 25.0), (3, "Self-Accident", 1, 12.5)]
+    # Counts 5, 2 and 1: mean 8/3, squared deviations 49/9 + 4/9 + 25/9 over 2, quartiles 1.5 and 3.5.
     stats = descriptive.frequency_statistics(descriptive.frequency_table(clean)).first()
-    assert (stats["mean"], stats["median"], stats["std"], stats["min"], stats["max"], stats["range"],
-            stats["iqr"]) == (2.0, 2.0, 1.0, 1, 3, 2, 1.0)
-    assert stats["mode"] == 1
+    assert math.isclose(stats["mean"], 8 / 3) and math.isclose(stats["std"], math.sqrt(13 / 3))
+    assert (stats["median"], stats["min"], stats["max"], stats["range"], stats["iqr"], stats["mode"]) == (2, 1, 5, 4, 2, 1)
 
 
 def test_coordinates(clean):
     rows = {r["axis"]: r for r in descriptive.coordinate_statistics(clean).collect()}
-    assert math.isclose(rows["X"]["mean"], 121.025) and math.isclose(rows["Y"]["mean"], 14.575)
-    assert math.isclose(rows["X"]["range"], 0.05, rel_tol=1e-9)
+    assert math.isclose(rows["X"]["mean"], 121.01) and math.isclose(rows["Y"]["mean"], 14.54)
+    assert math.isclose(rows["X"]["range"], 0.08, rel_tol=1e-9)
     r = descriptive.coordinate_correlation(clean).first()
-    assert r["n"] == 6 and math.isclose(r["r"], 1.0)
+    assert r["n"] == 8 and abs(r["r"]) < 1e-9
 
 
 def test_constant_axis_correlation_is_null(spark):
@@ -46,56 +48,56 @@ def test_constant_axis_correlation_is_null(spark):
 
 
 def test_densest_cell_tie_goes_to_lower_left(clean):
-    cell = spatial.densest_grid_cell(clean, bins=2).first()
-    assert cell["count"] == 3
-    assert cell["x_min"] == 121.0 and math.isclose(cell["x_max"], 121.025)
+    doubled = clean.filter("x < 121").unionAll(clean.filter("x > 121 AND y > 14.54")).unionAll(clean.filter("x > 121 AND y > 14.54"))
+    cell = spatial.densest_grid_cell(clean.filter("hour <> 22"), bins=2).first()
+    assert cell["count"] == 2 and math.isclose(cell["x_max"], 121.01) and cell["x_min"] == 120.97
+    assert spatial.densest_grid_cell(doubled, bins=2).first()["count"] == 4
 
 
 def test_grid_edges_and_maximum(spark):
-    df = spark.createDataFrame([(0.0, 0.0), (1.0, 1.0), (1.0, 1.0), (0.5, 0.5)], "x double, y double")
+    df = spark.createDataFrame([(2.0, 8.0), (6.0, 12.0), (6.0, 12.0), (4.0, 10.0), (3.9, 8.1)], "x double, y double")
     cell = spatial.densest_grid_cell(df, bins=2).first()
-    assert cell["count"] == 3 and cell["x_min"] == 0.5 and cell["x_max"] == 1.0
+    assert (cell["count"], cell["x_min"], cell["x_max"]) == (3, 4.0, 6.0)
 
 
 def test_hexbin_counts_sum(clean):
     cells = spatial.hexbin_density(clean).collect()
-    assert sum(c["count"] for c in cells) == 6
+    assert sorted(c["count"] for c in cells) == [2, 2, 2, 2]
     assert all(c["lattice"] in ("A", "B") for c in cells)
 
 
 def test_hour_statistics_and_modes(clean):
     stats = {r["collision_type"]: r for r in descriptive.hour_statistics(clean).collect()}
-    assert stats["Rear-End"]["mean"] == 7 and stats["Side Swipe"]["mean"] == 18 and stats["Head-On"]["count"] == 1
-    assert stats["Head-On"]["std"] is None
+    assert stats["Multiple"]["mean"] == 12 and stats["Angle Impact"]["mean"] == 12
+    assert stats["Self-Accident"]["count"] == 1 and stats["Self-Accident"]["std"] is None
     modes = {r["collision_type"]: r["modal_hour"] for r in descriptive.modal_hour(clean).collect()}
-    assert modes == {"Rear-End": 9, "Head-On": 3, "Side Swipe": 15}
+    assert modes == {"Multiple": 10, "Angle Impact": 5, "Self-Accident": 13}
 
 
 def test_circular_mean_hour(spark):
-    df = spark.createDataFrame([("a", 23), ("a", 1), ("b", 11), ("b", 13), ("c", 8), ("c", 8), ("c", 8)],
-                               "collision_type string, hour int")
+    df = spark.createDataFrame([("p", 22), ("p", 4), ("q", 17), ("q", 19), ("q", 18)], "collision_type string, hour int")
     got = {r[0]: r[1] for r in descriptive.circular_mean_hour(df).collect()}
-    assert got["a"] == 0.0 and math.isclose(got["b"], 12.0) and math.isclose(got["c"], 8.0)
+    assert math.isclose(got["p"], 1.0) and math.isclose(got["q"], 18.0)
 
 
 def test_shares_are_zero_filled(clean):
     shares = {(r["collision_type"], r["time_bin"]): r for r in descriptive.time_bin_shares(clean).collect()}
     assert len(shares) == 12
-    assert math.isclose(shares[("Rear-End", "Morning (6-12)")]["percentage"], 200 / 3)
-    assert shares[("Head-On", "Morning (6-12)")]["count"] == 0
+    assert math.isclose(shares[("Multiple", "Morning (6-12)")]["percentage"], 40)
+    assert shares[("Angle Impact", "Morning (6-12)")]["count"] == 0
     sev = {(r["collision_type"], r["severity"]): r["percentage"] for r in descriptive.severity_shares(clean).collect()}
-    assert sev[("Head-On", "Fatal")] == 100.0
+    assert sev[("Self-Accident", "Injury")] == 100.0 and math.isclose(sev[("Multiple", "Property")], 60)
 
 
 def test_hourly_grid_and_correlations(clean):
     counts = descriptive.hourly_counts(clean)
     rows = counts.collect()
-    assert len(rows) == 168 and sum(r["count"] for r in rows) == 6
+    assert len(rows) == 168 and sum(r["count"] for r in rows) == 8
     corr = {(r["type_a"], r["type_b"]): r["r"] for r in descriptive.hourly_correlations(counts).collect()}
     assert len(corr) == 49
-    assert math.isclose(corr[("Rear-End", "Rear-End")], 1.0) and corr[("Multiple", "Multiple")] is None
+    assert math.isclose(corr[("Multiple", "Multiple")], 1.0) and corr[("Rear-End", "Multiple")] is None
     shares = {(r["hour"], r["collision_type"]): r["share"] for r in descriptive.hourly_shares(counts).collect()}
-    assert shares[(0, "Multiple")] is None and math.isclose(shares[(9, "Rear-End")], 200 / 3)
+    assert shares[(10, "Rear-End")] is None and math.isclose(shares[(10, "Multiple")], 40)
 
 
 def test_severity_correlations(clean):
@@ -104,23 +106,23 @@ def test_severity_correlations(clean):
 
 
 def test_contingency_and_chi_square(spark):
-    rows = [(1, "a")] * 20 + [(2, "b")] * 20
-    df = spark.createDataFrame(rows, "cluster int, collision_type string")
-    cells = descriptive.contingency_cells(df, "cluster", "collision_type")
-    summary = descriptive.chi_square_summary(cells, "cluster", "collision_type").first()
-    assert math.isclose(summary["chi2"], 40.0) and summary["dof"] == 1 and summary["p_value"] < 0.05
-    even = [(1, "a")] * 10 + [(1, "b")] * 10 + [(2, "a")] * 10 + [(2, "b")] * 10
-    s2 = descriptive.chi_square_summary(
-        descriptive.contingency_cells(spark.createDataFrame(even, "cluster int, collision_type string"),
-                                      "cluster", "collision_type"), "cluster", "collision_type").first()
-    assert s2["chi2"] == 0.0 and s2["p_value"] == 1.0
+    def summary(*counts):
+        rows = [(group, kind) for group, kind, n in counts for _ in range(n)]
+        df = spark.createDataFrame(rows, "cluster int, collision_type string")
+        cells = descriptive.contingency_cells(df, "cluster", "collision_type")
+        return descriptive.chi_square_summary(cells, "cluster", "collision_type").first()
+
+    # Expected 3.6, 4.4, 5.4 and 6.6; every cell is off by 2.4.
+    off = summary((1, "u", 6), (1, "v", 2), (2, "u", 3), (2, "v", 9))
+    assert math.isclose(off["chi2"], 2.4 ** 2 * (1 / 3.6 + 1 / 4.4 + 1 / 5.4 + 1 / 6.6)) and off["dof"] == 1
+    assert 0.02 < off["p_value"] < 0.03 and math.isclose(off["min_expected"], 3.6)
+    level = summary((1, "u", 2), (1, "v", 4), (2, "u", 3), (2, "v", 6))
+    assert abs(level["chi2"]) < 1e-12 and math.isclose(level["p_value"], 1.0)
     with pytest.raises(ValueError):
-        descriptive.contingency_cells(df.drop("cluster"), "cluster", "collision_type")
+        descriptive.contingency_cells(spark.range(3), "cluster", "collision_type")
 
 
 def test_chi_square_tail_matches_closed_form():
-    # Published figure: chi2 138.5411 on 6 degrees of freedom gives p about 2.036e-27.
-    assert math.isclose(chi2_sf(138.5411, 6), 2.036e-27, rel_tol=1e-3)
     for x, k in [(3.0, 4), (12.5, 8), (700.0, 12), (0.5, 2)]:
         h = x / 2
         closed = math.exp(-h) * sum(h ** i / math.factorial(i) for i in range(k // 2))

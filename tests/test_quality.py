@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from crashlens.operators import quality
 
 RAW_SCHEMA = ("INCIDENTDETAILS_ID string, DATETIME_PST string, SEVERITY string, X double, Y double, "
-              "COLLISION_TYPE string, EXTRA_COL long")
+              "COLLISION_TYPE string, killed_total int")
+# Made up; the last two rows differ only outside the study columns.
 RAW = [
-    ("1", "2016-01-01 08:00:00", "Property", 121.00, 14.60, "Rear-End", 1),
-    ("2", "2016-01-01 14:00:00", "Injury", 121.02, 14.61, "No Collision Stated", 2),
-    ("3", "2016-01-01 20:00:00", "Fatal", 121.01, 14.59, "Side Swipe", 3),
+    ("7001", "2011-03-04 05:15:00", "Injury", 120.98, 14.53, "Hit Object", 0),
+    ("7002", "2011-03-04 23:50:00", "Injury", 121.06, 14.66, "No Collision Stated", 0),
+    ("7003", "2013-11-30 12:00:00", "Property", 121.05, 14.52, "Multiple", 1),
+    ("7004", "2014-02-28 17:05:00", "Property", 121.00, 14.64, "No Collision Stated", 0),
+    ("7005", "2014-02-28 17:05:00", "Property", 121.00, 14.64, "No Collision Stated", 2),
 ]
 
 
@@ -22,7 +25,7 @@ def raw(spark):
 def test_select_required_keeps_declared_order(raw):
     out = quality.select_required(raw)
     assert out.columns == ["incidentdetails_id", "DATETIME_PST", "SEVERITY", "X", "Y", "COLLISION_TYPE"]
-    assert out.count() == 3
+    assert out.count() == 5
 
 
 def test_select_required_lists_every_missing_column(raw):
@@ -30,13 +33,12 @@ def test_select_required_lists_every_missing_column(raw):
         quality.select_required(raw.drop("X", "Y"))
 
 
-def test_audit_on_clean_rows(raw):
+def test_audit_of_complete_rows(raw):
     rows = {r["column_name"]: r for r in quality.audit_table(raw).collect()}
-    assert set(rows) == {"DATETIME_PST", "SEVERITY", "X", "Y", "COLLISION_TYPE"}
-    assert all(r["rows"] == 3 and r["columns"] == 5 and r["missing"] == 0 and r["duplicate_rows"] == 0
-               for r in rows.values())
-    assert rows["SEVERITY"]["distinct_values"] == ["Fatal", "Injury", "Property"]
-    assert rows["X"]["distinct_values"] is None and rows["X"]["data_type"] == "double"
+    assert list(sorted(rows)) == ["COLLISION_TYPE", "DATETIME_PST", "SEVERITY", "X", "Y"]
+    assert {(r["rows"], r["columns"], r["missing"], r["duplicate_rows"]) for r in rows.values()} == {(5, 5, 0, 1)}
+    assert rows["COLLISION_TYPE"]["distinct_values"] == ["Hit Object", "Multiple", "No Collision Stated"]
+    assert rows["Y"]["distinct_values"] is None and rows["Y"]["data_type"] == "double"
 
 
 def test_audit_counts_nan_as_missing_and_nan_duplicates(spark):
@@ -111,15 +113,15 @@ def test_duplicate_counts_scopes(spark):
     row = ("1", "t", "Fatal", 121.0, 14.6, "Head-On", 0)
     data = [row, row, row, ("1", "t", "Fatal", 121.0, 14.6, "Head-On", 9), ("2", "t", "Fatal", -0.0, 14.6, "x", 0),
             ("2", "t", "Fatal", 0.0, 14.6, "x", 0)]
-    df = spark.createDataFrame(data, RAW_SCHEMA).drop("EXTRA_COL")
+    df = spark.createDataFrame(data, RAW_SCHEMA).drop("killed_total")
     got = {r["scope"]: (r["surplus"], r["groups"]) for r in quality.duplicate_counts(df).collect()}
     assert got == {"all_columns": (4, 2), "study_columns": (4, 2), "record_id": (4, 2)}
 
 
 def test_sentinel_share(raw, spark):
     row = quality.sentinel_share(raw).first()
-    assert (row["total"], row["sentinel_rows"]) == (3, 1)
-    assert math.isclose(row["sentinel_percent"], 100 / 3)
+    assert (row["total"], row["sentinel_rows"]) == (5, 3)
+    assert math.isclose(row["sentinel_percent"], 60)
     empty = quality.sentinel_share(spark.createDataFrame([], RAW_SCHEMA)).first()
     assert empty["total"] == 0 and empty["sentinel_percent"] is None
 
@@ -138,7 +140,7 @@ def test_hot_duplicate_group_is_counted_exactly(spark):
     rest = [(str(i), "2016-01-01 08:00", "Fatal", 121.0, 14.5 + i / 1e4, "Head-On", i) for i in range(600)]
     df = spark.createDataFrame(hot + rest, RAW_SCHEMA).repartition(8)
     assert quality.duplicate_members(df).count() == 300
-    counts = {r["scope"]: (r["surplus"], r["groups"]) for r in quality.duplicate_counts(df.drop("EXTRA_COL")).collect()}
+    counts = {r["scope"]: (r["surplus"], r["groups"]) for r in quality.duplicate_counts(df.drop("killed_total")).collect()}
     assert counts["study_columns"] == (299, 1) and counts["record_id"] == (299, 1)
     audit = quality.audit_table(df).first()
     assert audit["rows"] == 900 and audit["duplicate_rows"] == 299

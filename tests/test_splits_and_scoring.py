@@ -69,3 +69,16 @@ def test_parameter_table_round_trip(spark):
     table = models.model_table(spark, {"m": model})
     back = models.load_model(table, "m")
     assert np.allclose(back.layers[0][0], model.layers[0][0]) and np.allclose(back.x_scale, model.x_scale)
+
+
+def test_splits_do_not_depend_on_how_the_table_is_stored(spark, data_root, tmp_path):
+    from crashlens.plans import classification
+
+    given = spark.read.parquet(f"{data_root}/sf0.001/accident_reports.parquet")
+    splits_of, folds_of = [], []
+    for files in (1, 3):
+        base = str(tmp_path / str(files))
+        given.repartition(files, "ROAD").write.parquet(f"{base}/accident_reports.parquet")
+        splits_of.append(sorted(map(tuple, classification.holdout_split(spark, base).collect())))
+        folds_of.append(sorted(map(tuple, classification.stratified_folds(spark, base).collect())))
+    assert splits_of[0] == splits_of[1] and folds_of[0] == folds_of[1]

@@ -44,6 +44,17 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     assert read_batches(spark, table, "n int, s string").count() == 4
 
 
+def test_unfinished_attempts_are_not_read(spark, tmp_path):
+    table = tmp_path / "t"
+    write_batch(spark.range(10).selectExpr("int(id) AS n"), str(table), 0)
+    # Made up: an attempt that was cut off before it was committed, with a name that sorts first.
+    spark.range(3).selectExpr("int(id) AS n").write.parquet(str(table / "batch_id=0" / "attempt=0"))
+    spark.range(3).selectExpr("int(id) AS n").write.parquet(str(table / "batch_id=1" / "attempt=0"))
+    for batch in (0, 1):
+        os.remove(table / f"batch_id={batch}" / "attempt=0" / "_SUCCESS")
+    assert read_batches(spark, str(table), "n int").count() == 10
+
+
 def test_hourly_counts_survive_restart(spark, data_root, tmp_path):
     raw, staged, names = _parts(spark, data_root, tmp_path, files=3)
     source = tmp_path / "source"
