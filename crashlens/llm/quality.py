@@ -21,6 +21,7 @@ from crashlens.llm.words import Words, flat_bytes, mixed, split_words, text_slic
 TRAINING_DOCS = 8_000
 FEATURES = 512
 KEEP_FROM = 0.5
+_SLICE_BYTES = 1 << 20
 _LEAST_WORDS = 8
 _PRIOR_LOGIT = 3.0
 _ABSTAIN, _PROSE, _JUNK = 0, 1, 2
@@ -148,13 +149,13 @@ def train_scorer(docs: DataFrame, text_column: str = "text", training_docs: int
     """Estimate the heuristics' accuracies on all texts, then fit the scorer on about ``training_docs`` of them."""
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in text_slices(batch["text"]):
+            for _, part in text_slices(batch["text"], _SLICE_BYTES):
                 patterns, counts = np.unique(votes(measures(part)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(patterns), pa.array(counts)], ["pattern", "n"])
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in text_slices(batch["text"]):
+            for _, part in text_slices(batch["text"], _SLICE_BYTES):
                 features = pa.array(shape_features(part)[0].ravel())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(votes(measures(part))), pa.FixedSizeListArray.from_arrays(features, FEATURES).cast(pa.list_(pa.float32()))],
@@ -188,7 +189,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text
     """Add ``quality``, the chance that a text is prose. A null or blank text has 0."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.concatenate([np.zeros(0), *[chances(part, weights) for _, part in text_slices(batch["text"])]])
+            scores = np.concatenate([np.zeros(0), *[chances(part, weights) for _, part in text_slices(batch["text"], _SLICE_BYTES)]])
             yield pa.RecordBatch.from_arrays(
                 [batch[CARRIED], pa.array(np.where(batch["filled"].to_numpy(zero_copy_only=False), scores, 0.0))],
                 [CARRIED, "quality"])
