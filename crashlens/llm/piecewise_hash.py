@@ -22,6 +22,7 @@ CONTEXT_BYTES = 7
 LEAST_LEVEL = 2
 MOST_CHUNKS = 64
 _LEVELS = 48
+_SLICE_BYTES = 1 << 19
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
 
@@ -53,7 +54,7 @@ def letters_at(data: np.ndarray, offsets: np.ndarray, ends: np.ndarray, rows: np
 
 def piecewise_hashes(texts: pa.Array) -> list[str]:
     found: list[str] = []
-    for _, part in text_slices(texts):
+    for _, part in text_slices(texts, _SLICE_BYTES):
         data, offsets = flat_bytes(part)
         ends, rows, levels = chunk_ends(data, offsets)
         counts = np.bincount(rows * _LEVELS + levels, minlength=len(part) * _LEVELS).reshape(-1, _LEVELS)
