@@ -157,7 +157,11 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = documents(spark, base_dir).select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic").filter(~held_out)
-    model = train_model(docs.join(labels, "doc_id"))
+    # Labels are drawn before they meet the texts, so the texts need no shuffle.
+    sizes = {r["toxic"]: r["n"] for r in labels.filter("toxic IN (0, 1)").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    rate = F.when(F.col("toxic") == 1, TRAINING_DOCS / 3 / sizes.get(1, 1)).otherwise(TRAINING_DOCS / 1.5 / sizes.get(0, 1))
+    drawn = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * rate).limit(2 * TRAINING_DOCS)
+    model = train_model(docs.join(F.broadcast(drawn), "doc_id"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))
