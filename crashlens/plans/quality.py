@@ -13,7 +13,8 @@ from crashlens.plans.reports_sql import (
 )
 from crashlens.spec import DEFAULT_SPEC
 from crashlens.session import new_table_path, shared_dir
-from crashlens.sources.tables import read_reports
+from crashlens.sources.extracts import parse_extracts
+from crashlens.sources.tables import read_reports, read_table
 
 RAW_STUDY_COLUMNS = ("INCIDENTDETAILS_ID AS incidentdetails_id, DATETIME_PST, SEVERITY, X, Y, COLLISION_TYPE")
 
@@ -165,12 +166,16 @@ SENTINEL_SHARE_SQL = """SELECT count(*) AS total, count(*) FILTER (WHERE COLLISI
   AS sentinel_percent FROM accident_reports"""
 
 
-def csv_scan(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
-    """Parse the agency CSV extracts into typed report rows and append them to a report table."""
-    from crashlens.sources.extracts import parse_extracts
-    from crashlens.sources.tables import read_table
+def csv_scan(spark: SparkSession, base_dir: str, output_root: str | None = None,
+             report_table: str | None = None) -> DataFrame:
+    """Parse the agency CSV extracts into typed report rows, written as a table of their own.
 
+    With ``report_table``, the folder of a report table, the rows are appended to it as well.
+    """
     rows = parse_extracts(read_table(spark, base_dir, "report_extract_lines"))
     path = new_table_path(output_root or shared_dir(spark), "extract_reports")
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    rows.write.parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    if report_table:
+        written.write.mode("append").parquet(report_table)
+    return written

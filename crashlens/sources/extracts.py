@@ -21,28 +21,36 @@ NULL_TOKENS = ("", "NA", "N/A", "null", "None")
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def records(lines: DataFrame, bucket_lines: int = 1 << 16) -> DataFrame:
-    """One row per CSV record: ``file_name``, ``record_no`` (from 1) and its ``text``."""
+def records(lines: DataFrame, bucket_lines: int = 1 << 16, longest_record: int = 1_000) -> DataFrame:
+    """One row per CSV record: ``file_name``, ``record_no`` (ascending, with gaps) and its ``text``.
+
+    More than ``longest_record`` lines under one quote are taken for a quote that was never closed:
+    each of them is then a record of its own, so no line is lost and no task gathers a file.
+    """
     quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
     with_quotes = lines.select("file_name", "line_no", "line", quotes.cast("long").alias("q"))
     bucket = F.floor(F.col("line_no") / F.lit(bucket_lines))
     cum = running_totals(with_quotes, ["file_name"], bucket, [F.col("line_no")], ["q"])
     starts = cum.withColumn("start", (F.pmod(F.col("q_cum") - F.col("q"), F.lit(2)) == 0).cast("long"))
     numbered = running_totals(starts, ["file_name"], bucket, [F.col("line_no")], ["start"])
-    grouped = numbered.groupBy("file_name", F.col("start_cum").alias("record_no")).agg(
+    unclosed = numbered.groupBy("file_name", "start_cum").agg(
+        F.count("*").alias("lines")).filter(F.col("lines") > longest_record)
+    placed = numbered.join(unclosed, ["file_name", "start_cum"], "left")
+    own = F.when(F.col("lines").isNull(), F.lit(0)).otherwise(F.col("line_no"))
+    grouped = placed.groupBy("file_name", F.struct("start_cum", own.alias("line_no")).alias("record_no")).agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]),
                      "\n").alias("text"))
     return grouped.filter(F.col("text") != "")
 
 
-def parse_extracts(lines: DataFrame, columns: Sequence[tuple[str, str]] = REPORT_COLUMNS,
-                   max_fields: int | None = None) -> DataFrame:
+def parse_extracts(lines: DataFrame, columns: Sequence[tuple[str, str]] = REPORT_COLUMNS) -> DataFrame:
     """Typed report rows from extract lines, binding every column by the file's header name.
 
     Missing-value tokens become NULL, other text is kept exactly; numbers that do not convert
-    become NULL.
+    become NULL. A column that a file's header lacks is NULL, and columns that are not asked for are left out.
     """
-    width = max_fields or len(columns)
+    commas = F.length("line") - F.length(F.replace("line", F.lit(","), F.lit("")))
+    width = 1 + (lines.filter("line_no = 1").agg(F.max(commas)).first()[0] or 0)
     schema = ", ".join(f"f{i} string" for i in range(width))
     recs = records(lines).withColumn("_v", F.from_csv(F.col("text"), schema, CSV_OPTIONS))
     values = F.array(*[F.col(f"_v.f{i}") for i in range(width)])
@@ -54,7 +62,7 @@ def parse_extracts(lines: DataFrame, columns: Sequence[tuple[str, str]] = REPORT
     body = recs.join(headers, "file_name").filter(F.col("record_no") != F.col("_header_no"))
     out = []
     for name, kind in columns:
-        raw = F.try_element_at(F.col("values"), F.array_position(F.col("header"), F.lit(name)).cast("int"))
+        raw = F.try_element_at(F.col("values"), F.nullif(F.array_position(F.col("header"), F.lit(name)), F.lit(0)).cast("int"))
         value = F.when(raw.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(raw)
         out.append((value if kind == "string" else value.try_cast(kind)).alias(name))
     return body.select(*out)

@@ -64,3 +64,39 @@ def test_csv_file_reader_types_by_name(spark, tmp_path):
     rows = df.collect()
     assert len(rows) == 2 and rows[0]["X"] == 121.0 and rows[1]["X"] is None and rows[1]["SEVERITY"] is None
     assert dict(df.dtypes) == {"X": "double", "Y": "double", "SEVERITY": "string"}
+
+
+def _parsed(spark, *lines, **options):
+    rows = [("agency.csv", i + 1, line) for i, line in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    return parse_extracts(frame, [("ROAD", "string"), ("X", "double"), ("DESC", "string")], **options).collect()
+
+
+def test_header_may_lack_columns_and_lead_with_others(spark):
+    # Made-up extract: two columns that nobody asked for come first, and DESC is absent.
+    got = _parsed(spark, "batch,clerk,lane,sender,X,ROAD", "7,ann,2,north,121.5,Ring", "8,bo,1,south,oops,\"Spur, old\"")
+    assert sorted(tuple(r) for r in got) == [("Ring", 121.5, None), ("Spur, old", None, None)]
+
+
+def test_unclosed_quote_does_not_swallow_the_file(spark):
+    from crashlens.sources.extracts import records
+
+    # Deliberately broken: the quote in line 2 is never closed.
+    lines = ["ROAD,X", '"Ring,1', *[f"Spur {i},{i}" for i in range(40)]]
+    frame = spark.createDataFrame([("a.csv", i + 1, t) for i, t in enumerate(lines)],
+                                  "file_name string, line_no long, line string")
+    assert sorted(r["text"] for r in records(frame, longest_record=10).collect()) == sorted(lines)
+    assert records(frame).count() == 2
+
+
+def test_scan_appends_to_a_report_table(spark, tmp_path):
+    from crashlens.plans.quality import csv_scan
+
+    names = [n for n, _ in REPORT_COLUMNS]
+    lines = spark.createDataFrame(_lines("a.csv", [_record(i) for i in range(4)], names, False),
+                                  "file_name string, line_no long, line string")
+    lines.write.parquet(str(tmp_path / "in" / "report_extract_lines.parquet"))
+    table = str(tmp_path / "reports")
+    for runs in (1, 2):
+        assert csv_scan(spark, str(tmp_path / "in"), str(tmp_path), table).count() == 4
+        assert spark.read.parquet(table).count() == 4 * runs
