@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.names import full_name
 from crashlens.operators import clusters, descriptive, features, kmeans, quality
 from crashlens.plans.classification import KEYED_COLUMNS, ROW_KEY
 from crashlens.session import new_table_path, shared_dir
@@ -18,17 +19,17 @@ from crashlens.spec import DEFAULT_SPEC
 CLEAN_COLUMNS = ("incidentdetails_id", "datetime_pst", "severity", "x", "y", "collision_type", "hour", "time_bin")
 
 
-def feature_rows(spark: SparkSession, base_dir: str, include_year: bool = False):
-    """Clean rows with their row key, the clustering features and the fitted scalers."""
-    raw = with_row_key(read_reports(spark, base_dir), KEYED_COLUMNS, ROW_KEY)
-    clean = quality.clean_reports(raw, extra=[ROW_KEY])
-    return features.cluster_features(clean, include_year, keep=[*CLEAN_COLUMNS, ROW_KEY])
+def feature_rows(spark: SparkSession, base_dir: str, include_year: bool = False, extra: tuple[str, ...] = ()):
+    """Clean rows with their row key, the clustering features, ``extra`` report columns and the fitted scalers."""
+    raw = with_row_key(read_reports(spark, base_dir), [*KEYED_COLUMNS, *extra], ROW_KEY)
+    clean = quality.clean_reports(raw, extra=[ROW_KEY, *extra])
+    return features.cluster_features(clean, include_year, keep=[*CLEAN_COLUMNS, ROW_KEY, *extra])
 
 
 def fit(spark: SparkSession, base_dir: str, k: int = 2, include_year: bool = False, n_init: int = 20,
-        seed: int = 42):
+        seed: int = 42, extra: tuple[str, ...] = ()):
     """Feature rows labelled with the kept k-means start, and that fit."""
-    table, _ = feature_rows(spark, base_dir, include_year)
+    table, _ = feature_rows(spark, base_dir, include_year, extra)
     table = table.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = kmeans.fit_kmeans(table, [k], n_init=n_init, seed=seed, key=F.col(ROW_KEY))[k]
     return kmeans.assign_clusters(table, fitted), fitted
@@ -77,6 +78,14 @@ def cluster_composition(spark: SparkSession, base_dir: str) -> DataFrame:
     return clusters.cluster_composition(labelled, COMPOSITION_ATTRIBUTES)
 
 
+def cluster_profile_by_road(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the clusters are made up by road and reporting agency, spelling variants merged."""
+    labelled, _ = fit(spark, base_dir, extra=("ROAD", "REPORTING_AGENCY"))
+    named = labelled.select("cluster", full_name(F.col("ROAD")).alias("road"),
+                            full_name(F.col("REPORTING_AGENCY")).alias("reporting_agency"))
+    return clusters.cluster_profile(named, ["road", "reporting_agency"])
+
+
 def contingency_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed, expected and residual counts of cluster by collision type."""
     labelled, _ = fit(spark, base_dir)
@@ -99,33 +108,37 @@ def _chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
     return descriptive.chi_square_summary(cells, "cluster", "collision_type")
 
 
-def k_sweep(spark: SparkSession, base_dir: str, k_values=range(1, 11), n_init: int = 20, seed: int = 42,
-            feature_sets=(False,)) -> DataFrame:
-    """WCSS, its reduction, silhouette and cluster sizes for each k; ``feature_sets`` says whether to add the year."""
-    parts = []
-    for include_year in feature_sets:
-        table, _ = feature_rows(spark, base_dir, include_year)
-        table = table.persist(StorageLevel.MEMORY_AND_DISK)
-        fits = kmeans.fit_kmeans(table, list(k_values), n_init=n_init, seed=seed, key=F.col(ROW_KEY))
-        rows = []
-        for k in k_values:
-            f = fits[k]
-            if k == 1:
-                score = None
-            else:
-                labelled = kmeans.assign_clusters(table, f)
-                score = clusters.silhouette(clusters.silhouette_sample(labelled, ROW_KEY)).first()["silhouette"]
-            rows.append((include_year, int(k), float(f.wcss), score, int(f.sizes.min()), int(f.sizes.max())))
-        table.unpersist()
-        parts.append(spark.createDataFrame(
-            rows, "include_year boolean, k int, wcss double, silhouette double, min_size bigint, max_size bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return with_reduction(out, ["include_year"]).select(
+SWEEP_SCHEMA = "include_year boolean, k int, wcss double, silhouette double, min_size bigint, max_size bigint"
+
+
+def sweep_rows(table: DataFrame, fits: dict[int, kmeans.KMeansFit], include_year: bool) -> list[tuple]:
+    """What the sweep reports for each fit: cost, silhouette and extreme cluster sizes."""
+    rows = []
+    for k, f in fits.items():
+        score = None
+        if k > 1:
+            labelled = kmeans.assign_clusters(table, f)
+            score = clusters.silhouette(clusters.silhouette_sample(labelled, ROW_KEY)).first()["silhouette"]
+        rows.append((include_year, int(k), float(f.wcss), score, int(f.sizes.min()), int(f.sizes.max())))
+    return rows
+
+
+def sweep_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return with_reduction(spark.createDataFrame(rows, SWEEP_SCHEMA), ["include_year"]).select(
         "include_year", "k", "wcss", "reduction", "silhouette", "min_size", "max_size")
 
 
+def k_sweep(spark: SparkSession, base_dir: str, k_values=range(1, 11), n_init: int = 20, seed: int = 42,
+            include_year: bool = False) -> DataFrame:
+    """WCSS, its reduction, silhouette and cluster sizes for each k."""
+    table, _ = feature_rows(spark, base_dir, include_year)
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    fits = kmeans.fit_kmeans(table, list(k_values), n_init=n_init, seed=seed, key=F.col(ROW_KEY))
+    rows = sweep_rows(table, fits, include_year)
+    table.unpersist()
+    return sweep_table(spark, rows)
+
+
 def with_reduction(sweep: DataFrame, groups=()) -> DataFrame:
     """Percentage fall in WCSS from the previous k in sweep order; NULL first and after a zero WCSS."""
     previous = F.lag("wcss").over(window_by(groups))
@@ -150,9 +163,17 @@ def cluster_and_test(spark: SparkSession, base_dir: str, k: int = 2, output_root
     The sweep, profiles and test are written as tables; the returned row summarises the test.
     """
     root = output_root or shared_dir(spark)
-    k_sweep(spark, base_dir, feature_sets=(False, True)).write.parquet(new_table_path(root, "k_sweep"))
-    labelled, fitted = fit(spark, base_dir, k)
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    for include_year in (True, False):
+        table, _ = feature_rows(spark, base_dir, include_year)
+        table = table.persist(StorageLevel.MEMORY_AND_DISK)
+        fits = kmeans.fit_kmeans(table, sorted({*range(1, 11), k}), key=F.col(ROW_KEY))
+        rows += sweep_rows(table, fits, include_year)
+        if include_year:
+            table.unpersist()
+    sweep_table(spark, rows).write.parquet(new_table_path(root, "k_sweep"))
+    fitted = fits[k]
+    labelled = kmeans.assign_clusters(table, fitted)
     clusters.cluster_summary(labelled).write.parquet(new_table_path(root, "cluster_summary"))
     clusters.cluster_composition(labelled, COMPOSITION_ATTRIBUTES).write.parquet(
         new_table_path(root, "cluster_composition"))
@@ -165,5 +186,5 @@ def cluster_and_test(spark: SparkSession, base_dir: str, k: int = 2, output_root
                          "log10_p", "min_expected", "cells_below_5")
     path = new_table_path(root, "cluster_test")
     result.write.parquet(path)
-    labelled.unpersist()
+    table.unpersist()
     return spark.read.parquet(path)

@@ -8,10 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from crashlens.plans import classification, evaluation, exploration, quality
+from crashlens.plans import classification, evaluation, exploration, quality, receipts
 
-MODULES = [quality, exploration, evaluation, classification]
-TABLES = ("accident_reports", "report_extract_lines", "model_scores", "model_parameters", "tuning_grid")
+MODULES = [quality, exploration, evaluation, classification, receipts]
+TABLES = ("accident_reports", "report_receipts", "report_extract_lines", "model_scores", "model_parameters", "tuning_grid")
 
 
 def _pairs():
