@@ -114,10 +114,10 @@ def domain_violations(df: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFram
 
 def check_domains(violations: DataFrame) -> None:
     """Fail the batch naming the sorted offending values, severity first, if there are any."""
-    rows = violations.collect()
-    for column in dict.fromkeys(r["column_name"] for r in rows):
-        values = sorted(r["value"] for r in rows if r["column_name"] == column)
-        raise ValidationError(f"Unexpected {column} values: {values}")
+    found = violations.groupBy("column_name").agg(F.sort_array(F.collect_set("value")).alias("listed")).collect()
+    if found:
+        found.sort(key=lambda r: r["column_name"].lower() != DEFAULT_SPEC.severity_column.lower())
+        raise ValidationError("; ".join(f"Unexpected {r['column_name']} values: {r['listed']}" for r in found))
 
 
 def validation_report(df: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:

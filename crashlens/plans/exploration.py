@@ -407,9 +407,15 @@ SELECT incidentdetails_id, year,
        AS year_scaled FROM yr"""
 
 
-def cluster_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The seven k-means features of every clean row (scalers fitted on all clean rows)."""
-    table, _ = features.cluster_features(clean_rows(spark, base_dir))
+def cluster_features(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """The seven k-means features of every clean row (scalers fitted on all clean rows).
+
+    The scalers are written as the table ``feature_scalers``, so that later rows can be scaled alike.
+    """
+    table, scalers = features.cluster_features(clean_rows(spark, base_dir))
+    rows = [row for scaler in scalers.values() for row in scaler.as_rows()]
+    spark.createDataFrame(rows, "feature string, mean double, std double").coalesce(1).write.parquet(
+        new_table_path(output_root or shared_dir(spark), "feature_scalers"))
     return table
 
 

@@ -111,3 +111,28 @@ def test_sweep_has_a_row_per_k_and_its_reductions(spark, data_root):
     assert rows[0]["reduction"] is None and rows[0]["silhouette"] is None
     for before, after in zip(rows, rows[1:]):
         assert math.isclose(after["reduction"], 100 * (before["wcss"] - after["wcss"]) / before["wcss"])
+
+
+def test_best_start_goes_on_until_no_row_changes(spark):
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(0, 1, (150, 2)), rng.normal(2, 1, (150, 2))])
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "rid long, features array<double>")
+    # So wide a tolerance ends every start after its first step; the kept one must still reach a fixed point.
+    fits = kmeans.fit_kmeans(df, [2, 3], n_init=2, key=F.col("rid"), tolerance=1e6)
+    for k, fit in fits.items():
+        label = ((pts[:, None, :] - fit.centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+        assert fit.converged and fit.iterations > 1
+        assert np.allclose([pts[label == c].mean(axis=0) for c in range(k)], fit.centers)
+    alone = kmeans.fit_kmeans(df, [3], n_init=2, key=F.col("rid"), tolerance=1e6)[3]
+    assert np.allclose(alone.centers, fits[3].centers)
+
+
+def test_sweep_reports_one_row_per_k(spark, data_root):
+    from crashlens.plans.clustering import k_sweep
+
+    rows = k_sweep(spark, f"{data_root}/sf0.001", k_values=[1, 2, 3], n_init=2).orderBy("k").collect()
+    assert [(r["include_year"], r["k"]) for r in rows] == [(False, 1), (False, 2), (False, 3)]
+    assert rows[0]["silhouette"] is None and rows[0]["reduction"] is None and rows[0]["min_size"] == rows[0]["max_size"]
+    for before, row in zip(rows, rows[1:]):
+        assert math.isclose(row["reduction"], 100 * (before["wcss"] - row["wcss"]) / before["wcss"])
+        assert -1 <= row["silhouette"] <= 1 and row["min_size"] > 0

@@ -55,3 +55,13 @@ def test_classification_rows_have_one_severity_flag(spark, data_root):
                             "min(severity_fatal + severity_injury + severity_property)").first()
     assert tuple(total) == (1.0, 1.0)
     assert set(models.MODEL_INPUTS) <= set(rows.columns)
+
+
+def test_cluster_features_writes_its_scalers(spark, data_root, tmp_path):
+    from crashlens.plans.exploration import cluster_features
+
+    table = cluster_features(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
+    (folder,) = tmp_path.iterdir()
+    scalers = {r["feature"]: r for r in spark.read.parquet(str(folder)).collect()}
+    assert set(scalers) == {"x", "y"} and all(r["std"] > 0 for r in scalers.values())
+    assert abs(table.agg({"x_scaled": "avg"}).first()[0]) < 1e-6
