@@ -2,13 +2,15 @@
 
 Two zstandard dictionaries begin with the same ordinary text. One goes on with words that keep turning up in
 toxic documents, in ever new company; the other with as many neutral bytes. So the lengths to which a window
-compresses differ only where it resembles the toxic words. A window in which no word begins like one of
-them has the same length by construction and is not compressed. What the windows of a document save
-gives its score, by a logistic curve that is calibrated on labelled documents.
+compresses differ only where it resembles the toxic words. Symbols count as spaces, so an insult in quotes is
+one without. Short runs that ordinary words share with toxic ones save a little too; therefore what all windows
+of a document save and what those save that hold the beginning of a toxic word, at any place, both enter
+its score, by a logistic curve that is calibrated on labelled documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,7 +29,11 @@ _LEVEL = 13
 _ORDINARY_BYTES, _TOXIC_BYTES = 4_096, 2_048
 _SHORTEST, _LONGEST = 4, 11
 _KNOWN_BYTES = 64
+# Text without spaces is cut into windows by bytes, which overlap so that each toxic word lies whole in one.
+_WINDOW_BYTES, _OVERLAP_BYTES = 512, 32
+_MEASURES = 6
 _SPACES = r"[\x20\x09-\x0D]+"
+_SYMBOLS_TO_SPACES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 class Model(NamedTuple):
@@ -68,21 +74,35 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=data, write_content_size=False, write_dict_id=False)
 
 
+def plain(text: str | None) -> bytes:
+    """Lower case, with spaces for symbols."""
+    return (text or "").lower().encode().translate(_SYMBOLS_TO_SPACES)
+
+
+def windows(text: str | None) -> Iterator[bytes]:
+    words = plain(text).split()
+    for i in range(0, len(words), WINDOW_WORDS):
+        window = b" " + b" ".join(words[i:i + WINDOW_WORDS]) + b" "
+        for k in range(0, max(1, len(window) - _OVERLAP_BYTES), _WINDOW_BYTES):
+            yield window[k:k + _WINDOW_BYTES + _OVERLAP_BYTES]
+
+
 def savings(texts: pa.Array, model: Model) -> np.ndarray:
-    """For each text: bytes that its windows save with toxic text at hand, all together, per window and at most."""
+    """For each text: bytes that its windows save with toxic text at hand, all together, per window and at most;
+    first of the windows that hold the beginning of a toxic word, then of all."""
     ordinary, toxic = compressor(model.ordinary), compressor(model.toxic)
     # Known text behind each window makes sure that it is compressed at all, however short it is.
-    known = b" " + model.ordinary[:_KNOWN_BYTES]
-    found = np.zeros((len(texts), 3))
+    known = model.ordinary[:_KNOWN_BYTES]
+    alike = re.compile(b"|".join(map(re.escape, sorted(model.beginnings))) or b"(?!)").search
+    found = np.zeros((len(texts), _MEASURES))
     for row, text in enumerate(texts):
-        words = (text.as_py() or "").lower().encode().split()
-        alike = {i // WINDOW_WORDS for i, w in enumerate(words) if w[:_SHORTEST] in model.beginnings}
         saved = []
-        for i in alike:
-            window = b" " + b" ".join(words[i * WINDOW_WORDS:(i + 1) * WINDOW_WORDS]) + known
-            saved.append(max(0, len(ordinary.compress(window)) - len(toxic.compress(window))))
+        for window in windows(text.as_py()):
+            less = max(0, len(ordinary.compress(window + known)) - len(toxic.compress(window + known)))
+            saved.append((less if less and alike(window) else 0, less))
         if saved:
-            found[row] = sum(saved), sum(saved) * WINDOW_WORDS / len(words), max(saved)
+            each = np.array(saved)
+            found[row] = np.stack([each.sum(axis=0), each.mean(axis=0), each.max(axis=0)], axis=1).ravel()
     return found
 
 
@@ -92,11 +112,11 @@ def curve_inputs(saved: np.ndarray) -> np.ndarray:
 
 def fit_curve(saved: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, with a small pull towards zero."""
-    x, weights = curve_inputs(saved), np.zeros(4)
+    x, weights = curve_inputs(saved), np.zeros(_MEASURES + 1)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (chance - toxic) + 0.1 * weights
-        bend = (x * (chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(4)
+        bend = (x * (chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(len(weights))
         weights = weights - np.linalg.solve(bend, slope)
     return weights
 
@@ -116,8 +136,8 @@ def train_model(labelled: DataFrame, text_column: str = "text", label_column: st
     rate = F.when(F.col("toxic") == 1, 1e6 * training_docs / 3 / counts[1]).otherwise(
         2e6 * training_docs / 3 / counts.get(0, 1))
     sample = usable.filter(F.col("draw") < rate).limit(2 * training_docs).select("toxic", "text").persist()
-    words = telling_words(sample)
-    ordinary = [r["text"].lower().encode() for r in
+    words = [w for found in telling_words(sample) for w in plain(found.decode()).split() if len(w) >= _SHORTEST]
+    ordinary = [plain(r["text"]) for r in
                 sample.filter((F.col("toxic") == 0) & (F.length("text") < 20_000)).limit(300).collect()]
     pieces = [t[i:i + 100] for t in ordinary for i in range(0, len(t), 100)]
     common = b"".join(pieces)[-_ORDINARY_BYTES:]
@@ -125,14 +145,17 @@ def train_model(labelled: DataFrame, text_column: str = "text", label_column: st
         common = zstandard.train_dictionary(4 * _ORDINARY_BYTES, pieces).as_bytes()[-_ORDINARY_BYTES:]
     telling = b" ".join([b"", *words, b""])[-_TOXIC_BYTES:]
     neutral = bytes(1 + i * i % 7 for i in range(len(telling)))
-    model = Model(common + neutral, common + telling, frozenset(w[:_SHORTEST] for w in words), np.zeros(4))
+    model = Model(common + neutral, common + telling, frozenset(w[:_SHORTEST] for w in words),
+                  np.zeros(_MEASURES + 1))
+
+    names = [f"m{k}" for k in range(_MEASURES)]
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["toxic"], *map(pa.array, savings(batch["text"], model).T)],
-                                             ["toxic", "a", "b", "c"])
+                                             ["toxic", *names])
 
-    seen = sample.mapInArrow(measure, "toxic long, a double, b double, c double").toPandas().to_numpy()
+    seen = sample.mapInArrow(measure, ", ".join(["toxic long", *[f"{n} double" for n in names]])).toPandas().to_numpy()
     sample.unpersist()
     return model._replace(weights=fit_curve(seen[:, 1:], seen[:, 0]))
 

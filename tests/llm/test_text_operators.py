@@ -182,9 +182,12 @@ def test_toxic_words_are_learnt_in_any_company(spark, texts):
         rows.append((200 + i, " ".join(words), 1))
     labelled = spark.createDataFrame([*rows, (900, None, 1), (901, "x", None)], "doc_id long, text string, toxic int")
     model = toxicity.train_model(labelled)
-    asked = spark.createDataFrame([(1, calm[0]), (2, calm[1] + " you grumblefoot and snarkwit"), (3, None), (4, "")], "doc_id long, text string")
+    # Made-up insults in quotes and brackets, inside compounds and in text without spaces.
+    hidden = ['you "grumblefoot" and (snarkwit)', "a supergrumblefoot and *megasnarkwit*", "你是grumblefoot我snarkwit不" + "好" * 900]
+    asked = spark.createDataFrame([(1, calm[0]), (2, calm[1] + " you grumblefoot and snarkwit"), (3, None), (4, ""),
+                                   *enumerate(hidden, 5)], "doc_id long, text string")
     found = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(asked, model).collect()}
-    assert found[2] >= 0.3 > max(found[1], found[3], found[4])
+    assert min(found[i] for i in (2, 5, 6, 7)) >= 0.3 > max(found[1], found[3], found[4])
 
 
 def test_mixture_reaches_target_shares(spark):
