@@ -1,6 +1,6 @@
 """Tell prose from junk without labels: weak labellers, their estimated accuracies and a hashed linear scorer.
 
-1. Six heuristics look at each text and vote for prose, for junk or not at all.
+1. Seven heuristics look at each text and vote for prose, for junk or not at all.
 2. Expectation-maximisation over the counts of all vote patterns estimates how often each heuristic votes
    which way on either class, and from that the chance of prose behind each pattern.
 3. A logistic scorer over hashed shape trigrams learns these chances, and scores every text.
@@ -26,9 +26,13 @@ _LEAST_WORDS = 8
 _PRIOR_LOGIT = 3.0
 _ABSTAIN, _PROSE, _JUNK = 0, 1, 2
 # For each measure, the value on prose's side from which a heuristic votes for prose, and for junk.
-_PROSE_BOUNDS = np.array([-0.06, -0.10, -0.05, 0.85, 0.94, 0.93])
-_JUNK_BOUNDS = np.array([-0.09, -0.30, -0.20, 0.60, 0.90, 0.80])
-_SIGNS = np.array([-1, -1, -1, 1, 1, 1])
+# Few digits say nothing, so that heuristic never votes for prose.
+_PROSE_BOUNDS = np.array([-0.06, -0.10, -0.05, 0.85, 0.94, 0.93, np.inf])
+_JUNK_BOUNDS = np.array([-0.09, -0.30, -0.20, 0.60, 0.90, 0.80, -0.35])
+_SIGNS = np.array([-1, -1, -1, 1, 1, 1, -1])
+_DIGITS = 6
+# So many bytes without a space count as a word at least, as in lists without spaces.
+_WORD_BYTES = 16
 # Made-up votes on prose and on junk, as shares of all texts: none, for prose, for junk.
 _EXPECTED = np.array([[0.01, 0.03], [0.0899, 0.03], [0.0001, 0.04]])
 
@@ -38,13 +42,14 @@ _IS_SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _IS_LETTER = _IS_LOWER | _IS_UPPER | (np.arange(256) >= 128)
 _IS_DIGIT = np.array([48 <= b < 58 for b in range(256)])
 _IS_SYMBOL = ~_IS_LETTER & ~_IS_SPACE & ~_IS_DIGIT
-# Letters count by case only and white space as one; symbols count as themselves.
-_SHAPE = np.select([_IS_UPPER, _IS_LETTER, _IS_SPACE], [ord("A"), ord("a"), 32], np.arange(256)).astype(np.uint64)
+# Letters count by case only, digits and white space as one each; symbols count as themselves.
+_SHAPE = np.select([_IS_UPPER, _IS_LETTER, _IS_SPACE, _IS_DIGIT], [ord("A"), ord("a"), 32, ord("0")],
+                   np.arange(256)).astype(np.uint64)
 
 
 def without_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     """Bytes, offsets and words of texts in which words that hold a digit are blanked out: telephone
-    numbers and the like say nothing about prose."""
+    numbers and the like say nothing about the prose around them."""
     data, offsets = flat_bytes(texts)
     words = split_words(texts)
     digits = np.r_[0, np.cumsum(_IS_DIGIT[data], dtype=np.int64)]
@@ -57,8 +62,10 @@ def without_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
 
 
 def measures(texts: pa.Array) -> np.ndarray:
-    """Six shares per text: symbols, capitals, words like the one before, distinct word pairs, letters
-    and words of plain form. NaN where a text has too few words to tell."""
+    """Seven shares per text: symbols, capitals, words like the one before, distinct word pairs, letters
+    and words of plain form, all without the words that hold a digit; and digits in the whole text.
+    NaN where a text has too few words to tell."""
+    whole, _ = flat_bytes(texts)
     data, offsets, words = without_numbers(texts)
     hashes, rows, n = words.hashes(), words.rows, len(texts)
 
@@ -82,7 +89,9 @@ def measures(texts: pa.Array) -> np.ndarray:
             np.bincount(owner[first], minlength=n) / (n_words - 1), letters / solid,
             np.bincount(rows[plain], minlength=n) / n_words], axis=1)
     found[n_words < _LEAST_WORDS] = np.nan
-    return found
+    size = per_text(~_IS_SPACE[whole])
+    digits = np.where(size < 5 * _LEAST_WORDS, np.nan, per_text(_IS_DIGIT[whole]) / np.maximum(size, 1))
+    return np.column_stack([found, digits])
 
 
 def votes(found: np.ndarray) -> np.ndarray:
@@ -95,25 +104,30 @@ def votes(found: np.ndarray) -> np.ndarray:
 def chances_of_prose(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """The chance of prose behind each vote pattern, by expectation-maximisation.
 
-    It starts from junk where two heuristics vote for it, since each knows only some kinds of junk."""
+    It starts from junk where two heuristics vote for it, since each knows only some kinds of junk. Texts made
+    of digits are junk whatever the others say, who see little of them and are judged by the other texts."""
     each = patterns[:, None] // 3 ** np.arange(len(_SIGNS)) % 3
+    numeric, each = each[:, _DIGITS] == _JUNK, each[:, :_DIGITS]
+    counts = np.where(numeric, 0, counts)
+    made_up = max(1, counts.sum())
     chance = np.where((each == _JUNK).sum(axis=1) < 2, 0.95, 0.05)
     for _ in range(rounds):
         weights = np.stack([chance, 1 - chance]) * counts
         share = (weights.sum(axis=1) + 1) / (weights.sum() + 2)
         # How often each heuristic votes each way on prose and on junk. Made-up votes, as many as a tenth of the
         # texts, keep to what the heuristics are for: they seldom take prose for junk.
-        rates = np.stack([(weights @ (each == vote)) + counts.sum() * _EXPECTED[vote][:, None] for vote in range(3)])
+        rates = np.stack([(weights @ (each == vote)) + made_up * _EXPECTED[vote][:, None] for vote in range(3)])
         rates /= rates.sum(axis=0)
         likely = np.log(share) + sum(np.log(rates[vote]) @ (each == vote).T for vote in range(3)).T
         chance = 1 / (1 + np.exp(np.clip(likely[:, 1] - likely[:, 0], -50, 50)))
-    return chance
+    return np.where(numeric, 0.02, chance)
 
 
 def shape_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Square roots of the shares of hashed shape trigrams, and of hashed relations to the words before;
     and how many words they come from."""
-    data, offsets, words = without_numbers(texts)
+    data, offsets = flat_bytes(texts)
+    words = split_words(texts)
     n = len(texts)
     shape = _SHAPE[data]
     rows = np.repeat(np.arange(n), np.diff(offsets))
@@ -130,7 +144,7 @@ def shape_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     near = words.rows[2:] == words.rows[:-2]
     features = np.hstack([shares(rows[2:][inside], trigrams, FEATURES - 8),
                           shares(words.rows[2:][near], relation[near].astype(np.uint64), 8)]).astype(np.float32)
-    return features, np.bincount(words.rows, minlength=n)
+    return features, np.bincount(words.rows, 1 + (words.ends - words.starts) // _WORD_BYTES, n)
 
 
 def fit_scorer(features: np.ndarray, chance: np.ndarray, steps: int = 400) -> np.ndarray:
@@ -162,7 +176,7 @@ def train_scorer(docs: DataFrame, text_column: str = "text", training_docs: int
                     ["pattern", "features"])
 
     texts = docs.select(F.xxhash64(*[F.col(c) for c in docs.columns]).alias("draw"), F.col(text_column).alias("text"))
-    # At most 3^6 patterns.
+    # At most 3^7 patterns.
     found = texts.select("text").mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).toPandas()
     if found.empty:
         return np.zeros(FEATURES + 1, np.float32)

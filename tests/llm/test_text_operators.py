@@ -162,9 +162,11 @@ def test_piecewise_hashes_stay_alike_after_an_edit(spark, texts):
 
 
 def test_quality_tells_prose_from_junk(spark, texts):
-    # Made-up junk: one word over and over, and words full of symbols.
+    # Made-up junk: one word over and over, words full of symbols, lists of numbers and a hex dump.
     prose = [(i, re.sub(r"(\w+ \w+ \w+ \w+ \w+)", r"\1.", t)) for i, t in texts if i is not None and t and len(t) > 60]
     junk = [(100 + i, "spam " * (20 + i)) for i in range(8)] + [(120 + i, "##w$$ !!x|| " * (9 + i)) for i in range(8)]
+    junk += [(140 + i, " ".join(str(7_919 * n) for n in range(i, 90 + i))) for i in range(4)]
+    junk += [(150, ",".join(str(7_919 * n) for n in range(90))), (151, " ".join(f"{2_654_435_761 * n % 2**32:08x}" for n in range(90)))]
     docs = table(spark, prose + junk)
     kept = quality.only_prose(docs)
     assert kept.columns == docs.columns
