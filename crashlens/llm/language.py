@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.frames import CARRIED, carry, documents, restore, with_carried
-from crashlens.llm.prefix_trie import Pieces, prefix_scores, vocabulary_model, word_batches
+from crashlens.llm.prefix_trie import LONGEST, Pieces, prefix_scores, vocabulary_model, word_batches
 
 TRAINING_DOCS = 20_000
 MOST_LANGUAGES = 200
@@ -67,6 +67,13 @@ def word_likelihoods(words: np.ndarray, lengths: np.ndarray, pieces: Pieces, cha
     def extend(so_far: np.ndarray | None, shorter: np.ndarray, numbers: np.ndarray | None) -> np.ndarray:
         return shorter * single if numbers is None else so_far + shorter * chances[numbers]
 
+    if words.shape[1] > LONGEST + 1:  # the chances of long words are too small for a float, their logarithms are not
+        logs = np.log(chances)
+
+        def extend_logs(so_far: np.ndarray | None, shorter: np.ndarray, numbers: np.ndarray | None) -> np.ndarray:
+            return shorter + np.log(single) if numbers is None else np.logaddexp(so_far, shorter + logs[numbers])
+
+        return prefix_scores(words, lengths, pieces, np.zeros(chances.shape[1]), extend_logs)
     likely = prefix_scores(words, lengths, pieces, np.ones(chances.shape[1]), extend)
     return np.log(np.maximum(likely, 1e-300))
 
@@ -82,10 +89,10 @@ def identify_language(docs: DataFrame, languages: list[str], chances: np.ndarray
         pieces = Pieces(model)
         for batch in batches:
             totals = np.zeros((len(batch), len(languages)))
-            for first, size, words in word_batches(batch["text"]):
+            for first, size, words in word_batches(batch["text"], pieces):
                 each = word_likelihoods(words.distinct, words.lengths, pieces, chances)
                 for k in range(len(languages)):
-                    totals[first:first + size, k] = np.bincount(words.rows, each[words.which, k], size)
+                    totals[first:first + size, k] += np.bincount(words.rows, each[words.which, k], size)
             odds = np.exp(totals - totals.max(axis=1, keepdims=True))
             best = totals.argmax(axis=1)
             known = batch["known"].to_numpy(zero_copy_only=False)

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from crashlens.llm.words import BYTE_VALUES, mixed, powers_to, span_hashes, split_words, text_slices
+from crashlens.llm.words import (BYTE_VALUES, Words, mixed, powers_to, prefix_sums, span_hashes, split_words,
+                                 text_slices)
 
 LONGEST = 63
 CHUNK_WORDS = 16_384
@@ -65,34 +66,60 @@ class WordBatch(NamedTuple):
     rows: np.ndarray      # the text that holds each place
 
 
-def word_batches(texts: pa.Array) -> Iterator[tuple[int, int, WordBatch]]:
-    """Number of the first text, number of texts and their words, for runs of whole texts.
-
-    Words are runs of anything but ASCII white space, begin with one space as a mark, and are cut
-    every LONGEST bytes.
+def free_cuts(words: Words, pieces: Pieces) -> np.ndarray:
+    """Places within words of more than LONGEST bytes that no piece spans: all ways to cut the word pass there."""
+    long = np.flatnonzero(words.ends - words.starts > LONGEST)
+    if not len(long):
+        return np.zeros(0, np.int64)
+    starts, ends = words.starts[long], words.ends[long]
+    places = np.concatenate([np.arange(s, e) for s, e in zip(starts, ends)])
+    sums = prefix_sums(words.data[places])
+    _, down = powers_to(len(sums))
+    spans = np.zeros(len(sums), np.int64)
+    for size in range(2, min(pieces.longest, len(places)) + 1):
+        at, _ = pieces.find(mixed((sums[size:] - sums[:-size]) * down[:len(sums) - size] + np.uint64(size)))
+        spans[at + 1] += 1
+        spans[at + size] -= 1
+    # The first bytes may belong to a piece that begins with the mark.
+    inner = places - np.repeat(starts, ends - starts) >= pieces.longest
+    return places[(np.cumsum(spans[:-1]) == 0) & inner]
+
+
+def word_batches(texts: pa.Array, pieces: Pieces) -> Iterator[tuple[int, int, WordBatch]]:
+    """Number of the first text, number of texts and some of their words, for runs of whole texts.
+
+    Words are runs of anything but ASCII white space and begin with one space as a mark. Long ones are cut
+    where no piece spans the cut, which changes no score; what is longer still comes in batches of its own.
     """
     for first, part in text_slices(texts, BATCH_BYTES):
         words = split_words(part)
-        cuts = (words.ends - words.starts + LONGEST - 1) // LONGEST
-        nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-        starts = np.repeat(words.starts, cuts) + nth * LONGEST
-        ends = np.minimum(starts + LONGEST, np.repeat(words.ends, cuts))
-        marked = nth == 0
-        hashes = span_hashes(words.data, starts, ends) ^ marked.astype(np.uint64)
-        order = np.argsort(hashes)
-        new = np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(order)]
-        which = np.empty(len(order), np.int64)
-        which[order] = np.cumsum(new) - 1
-        sample = order[new]
-        lengths = ends[sample] - starts[sample]
-        table = np.zeros((len(sample), LONGEST + 1), np.uint8)
-        inside = np.arange(LONGEST) < lengths[:, None]
-        table[:, 1:][inside] = words.data[(starts[sample][:, None] + np.arange(LONGEST))[inside]]
-        table[marked[sample], 0] = 32
-        plain = ~marked[sample]
-        table[plain, :-1] = table[plain, 1:]
-        table[plain, -1] = 0
-        yield first, len(part), WordBatch(table, lengths + marked[sample], which, np.repeat(words.rows, cuts))
+        cuts = free_cuts(words, pieces)
+        starts, ends = np.sort(np.r_[words.starts, cuts]), np.sort(np.r_[words.ends, cuts])
+        word = np.searchsorted(words.starts, starts, "right") - 1
+        marked, rows = starts == words.starts[word], words.rows[word]
+        doublings = np.ceil(np.log2(np.maximum(1, (ends - starts) / LONGEST))).astype(int)
+        for k in np.unique(doublings):
+            of = doublings == k
+            yield first, len(part), _batch(words.data, starts[of], ends[of], marked[of], rows[of], LONGEST << int(k))
+
+
+def _batch(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, marked: np.ndarray, rows: np.ndarray,
+           width: int) -> WordBatch:
+    hashes = span_hashes(data, starts, ends) ^ marked.astype(np.uint64)
+    order = np.argsort(hashes)
+    new = np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(order)]
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    sample = order[new]
+    lengths = ends[sample] - starts[sample]
+    table = np.zeros((len(sample), width + 1), np.uint8)
+    inside = np.arange(width) < lengths[:, None]
+    table[:, 1:][inside] = data[(starts[sample][:, None] + np.arange(width))[inside]]
+    table[marked[sample], 0] = 32
+    plain = ~marked[sample]
+    table[plain, :-1] = table[plain, 1:]
+    table[plain, -1] = 0
+    return WordBatch(table, lengths + marked[sample], which, rows)
 
 
 def prefix_scores(words: np.ndarray, lengths: np.ndarray, pieces: Pieces, start: np.ndarray,
@@ -105,8 +132,9 @@ def prefix_scores(words: np.ndarray, lengths: np.ndarray, pieces: Pieces, start:
     """
     result = np.zeros((len(words), *start.shape), start.dtype)
     order = np.argsort(np.ascontiguousarray(words).view(f"S{words.shape[1]}").ravel(), kind="stable")
-    for low in range(0, len(order), CHUNK_WORDS):
-        chunk = order[low:low + CHUNK_WORDS]
+    size = max(1, CHUNK_WORDS * (LONGEST + 1) // words.shape[1])
+    for low in range(0, len(order), size):
+        chunk = order[low:low + size]
         result[chunk] = _chunk_scores(words[chunk], lengths[chunk], pieces, start, extend)
     return result
 
@@ -135,4 +163,6 @@ def _chunk_scores(words: np.ndarray, lengths: np.ndarray, pieces: Pieces, start:
         levels.append(scores[np.maximum.accumulate(of)] if len(new) else levels[-1])
         ends = lengths == d
         result[ends] = levels[d][ends]
+        if d >= pieces.longest:
+            levels[d - pieces.longest] = None  # no piece reaches back so far
     return result

@@ -44,9 +44,9 @@ def count_tokens(docs: DataFrame, model: bytes, text_column: str = "text") -> Da
         scores = rank_scores(pieces)
         for batch in batches:
             counts = np.zeros(len(batch), np.int64)
-            for first, size, words in word_batches(batch["text"]):
+            for first, size, words in word_batches(batch["text"], pieces):
                 tokens = word_tokens(words.distinct, words.lengths, pieces, scores)
-                counts[first:first + size] = np.bincount(words.rows, tokens[words.which], size)
+                counts[first:first + size] += np.bincount(words.rows, tokens[words.which], size).astype(np.int64)
             yield pa.RecordBatch.from_arrays([batch[CARRIED], pa.array(counts)], [CARRIED, "n_tokens"])
 
     working = carry(docs, text=F.col(text_column))

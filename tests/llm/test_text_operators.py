@@ -134,6 +134,9 @@ def test_token_counts_match_the_best_cut(spark, texts):
         return best[-1][1]
 
     few = [r for r in texts if r[0] != 61]
+    # Made-up long words: an address, text without spaces, and runs that pieces span everywhere.
+    few += [(80, "see https://example.org/" + "international/understanding-" * 20 + "?page=7 now"), (81, "今天天气很好，我们去公园。" * 15),
+            (82, "x " + "=" * 301), (83, "extraordinarily" * 30 + " end " + "-" * 64)]
     found = token_counts.count_tokens(table(spark, few), model).select("doc_id", "n_tokens").collect()
     expected = [(i, sum(count(b" " + w.encode()) for w in spoken(t))) for i, t in few]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
@@ -147,9 +150,9 @@ def test_language_is_told_by_its_pieces(spark):
     model = vocabulary_model()
     learnt = language.piece_probabilities(docs, model)
     asked = spark.createDataFrame([(1, "they were there"), (2, "sie haben das gesucht"), (3, "cette maison"), (4, None),
-                                   (5, "12 + 3"), (6, "")], "doc_id long, text string")
+                                   (5, "12 + 3"), (6, ""), (7, "siehabendasgesucht" * 40)], "doc_id long, text string")
     found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify_language(asked, *learnt, model).collect()}
-    assert [found[i][0] for i in range(1, 7)] == ["en", "de", "fr", "und", "und", "und"]
+    assert [found[i][0] for i in range(1, 8)] == ["en", "de", "fr", "und", "und", "und", "de"]
     assert all(0 <= score <= 1 for _, score in found.values())
 
 
