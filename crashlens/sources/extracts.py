@@ -24,8 +24,8 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 def records(lines: DataFrame, bucket_lines: int = 1 << 16, longest_record: int = 1_000) -> DataFrame:
     """One row per CSV record: ``file_name``, ``record_no`` (ascending, with gaps) and its ``text``.
 
-    More than ``longest_record`` lines under one quote are taken for a quote that was never closed:
-    each of them is then a record of its own, so no line is lost and no task gathers a file.
+    A record whose quote is closed stays whole, however long it is. More than ``longest_record`` lines under a
+    quote that nothing closes, or only a quote that opens another field, are a record each, so no line is lost.
     """
     quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
     with_quotes = lines.select("file_name", "line_no", "line", quotes.cast("long").alias("q"))
@@ -33,8 +33,11 @@ def records(lines: DataFrame, bucket_lines: int = 1 << 16, longest_record: int =
     cum = running_totals(with_quotes, ["file_name"], bucket, [F.col("line_no")], ["q"])
     starts = cum.withColumn("start", (F.pmod(F.col("q_cum") - F.col("q"), F.lit(2)) == 0).cast("long"))
     numbered = running_totals(starts, ["file_name"], bucket, [F.col("line_no")], ["start"])
+    # A closing quote stands before a comma or the end of its line; doubled quotes are text.
+    closes = F.regexp_replace("line", '""', "").rlike(r'^[^"]*"(,|\s*$)')
     unclosed = numbered.groupBy("file_name", "start_cum").agg(
-        F.count("*").alias("lines")).filter(F.col("lines") > longest_record)
+        F.count("*").alias("lines"), F.sum("q").alias("quotes"), F.max_by(closes, "line_no").alias("closed")).filter(
+        (F.col("lines") > longest_record) & ((F.col("quotes") % 2 == 1) | ~F.col("closed"))).drop("quotes", "closed")
     placed = numbered.join(unclosed, ["file_name", "start_cum"], "left")
     own = F.when(F.col("lines").isNull(), F.lit(0)).otherwise(F.col("line_no"))
     grouped = placed.groupBy("file_name", F.struct("start_cum", own.alias("line_no")).alias("record_no")).agg(

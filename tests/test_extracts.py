@@ -87,6 +87,16 @@ def test_unclosed_quote_does_not_swallow_the_file(spark):
                                   "file_name string, line_no long, line string")
     assert sorted(r["text"] for r in records(frame, longest_record=10).collect()) == sorted(lines)
     assert records(frame).count() == 2
+    # Also broken: only the quote that opens a later field follows.
+    later = frame.union(spark.createDataFrame([("a.csv", 43, 'Ring,"Spur, old"')], frame.schema))
+    assert records(later, longest_record=10).count() == 43
+
+
+def test_long_quoted_field_stays_one_record(spark):
+    # Made-up report with a description of 1,500 lines, some with doubled quotes.
+    lines = ["ROAD,X,DESC", 'Ring,1,"first', *[f'line {i}, ""so""' for i in range(1_500)], 'last"', "Spur,2,short"]
+    got = {r["ROAD"]: r["DESC"] for r in _parsed(spark, *lines)}
+    assert set(got) == {"Ring", "Spur"} and got["Ring"].count("\n") == 1_501 and got["Ring"].endswith('"so"\nlast')
 
 
 def test_scan_appends_to_a_report_table(spark, tmp_path):
