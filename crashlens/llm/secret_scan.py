@@ -192,11 +192,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _of_kinds(kinds: list[str]) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The secrets of every document: how many of the common kinds, a digest of these, and all as ``kind:start:end``."""
     common = [rule.kind for rule in RULES[:3]]
     found = find_secrets(documents(spark, base_dir).select("doc_id", "text"))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in common]
-    return found.select("doc_id", *counts, F.sha2(_listed(F.filter("secrets", lambda s: s["kind"].isin(common))), 256)
-                        .alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+    counts = [F.size(_of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in common]
+    return found.select("doc_id", *counts, F.sha2(_listed(_of_kinds(common)), 256).alias("base_sha256"),
+                        _listed(F.col("secrets")).alias("spans"))

@@ -54,3 +54,17 @@ def test_queries_hold_the_trigrams_that_a_match_needs():
 
 def test_no_texts(spark):
     assert find_secrets(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_are_digested(spark, tmp_path, texts):
+    from hashlib import sha256
+
+    from crashlens.llm.secret_scan import document_secrets
+
+    spark.createDataFrame(texts[:200], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for row, (_, text) in zip(document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect(), texts):
+        common = [s for s in plain(text) if s[0] in ("assign", "access", "hex")]
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == [
+            sum(s[0] == kind for s in common) for kind in ("assign", "access", "hex")]
+        assert row["base_sha256"] == sha256(",".join("%s:%d:%d" % s for s in common).encode()).hexdigest()
+        assert row["spans"] == ",".join("%s:%d:%d" % s for s in plain(text))
