@@ -174,18 +174,19 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     if index is None:
         index = trigram_index(docs, sorted(wanted), id_column, text_column)
     number = _number(id_column)
-    rows = carry(docs, text=F.coalesce(text_column, F.lit("")), shard=F.shiftright(number, 6), number=number)
+    rows = carry(docs, but=(text_column,), text=F.col(text_column), shard=F.shiftright(number, 6), number=number)
     joined = rows.join(candidates(index, rules), "shard", "left")
-    found = []
+    found, text = [], F.coalesce("text", F.lit(""))
     for order, rule in enumerate(rules):
-        possible = F.col("text").rlike(rule.pattern)
+        possible = text.rlike(rule.pattern)
         if frozenset() not in queries[rule.kind]:
             possible = F.expr(f"coalesce(getbit({rule.kind}, cast(pmod(number, 64) as int)), 0) = 1") & possible
-        found.append(F.when(possible, _spans(F.col("text"), rule, order)).otherwise(F.array()))
+        found.append(F.when(possible, _spans(text, rule, order)).otherwise(F.array()))
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
     spans = F.transform(F.array_sort(F.concat(*found)), lambda s: F.struct(
         F.element_at(kinds, s["rule"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return restore(joined.select(CARRIED, spans.alias("spans")), docs.columns, secrets=F.col("spans"))
+    return restore(joined.select(CARRIED, "text", spans.alias("spans")), docs.columns,
+                   **{text_column: F.col("text"), "secrets": F.col("spans")})
 
 
 def _listed(spans: Column) -> Column:
