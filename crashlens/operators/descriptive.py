@@ -8,6 +8,7 @@ summary and never leave the executors.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,20 +54,42 @@ def _per_axis(clean: DataFrame, axes, measures) -> DataFrame:
     return clean.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float], cell: float = 1e-6) -> DataFrame:
+    """Quantiles of each column as rows of ``axis``, ``share`` and ``value``, interpolated at position p*(n-1).
+
+    Equal values are counted first, and counts are totalled by cells of width ``cell``. The running totals tell
+    which cells hold the wanted positions, and only their values are sorted. NULLs are left out.
+    """
+    axis_values = F.array(*[F.struct(F.lit(c).alias("axis"), F.col(c).cast("double").alias("value")) for c in columns])
+    counts = df.select(F.inline(axis_values)).filter("value IS NOT NULL").groupBy("axis", "value").agg(
+        F.count("*").alias("n")).withColumn("cell", F.floor(F.col("value") / cell))
+    cells = counts.groupBy("axis", "cell").agg(F.sum("n").alias("n"))
+    # One row per occupied cell, however many reports there are.
+    upto, all_cells = Window.partitionBy("axis").orderBy("cell"), Window.partitionBy("axis")
+    placed = cells.withColumns({"before": F.sum("n").over(upto) - F.col("n"), "total": F.sum("n").over(all_cells)})
+    wanted = placed.withColumn("share", F.explode(F.array(*[F.lit(float(p)) for p in shares]))).withColumn(
+        "position", F.col("share") * (F.col("total") - 1)).select(
+        "axis", "cell", "before", "n", "share", "position", F.explode(F.array_distinct(
+            F.array(F.floor("position"), F.ceil("position")))).alias("rank")).filter("rank >= before AND rank < before + n")
+    # At most two cells per column and share.
+    inside = counts.join(F.broadcast(wanted.drop("n")), ["axis", "cell"])
+    running = Window.partitionBy("axis", "share", "rank").orderBy("value")
+    found = inside.withColumn("last", F.col("before") + F.sum("n").over(running)).filter("rank >= last - n AND rank < last")
+    weight = 1 - F.abs(F.col("position") - F.col("rank"))
+    return found.groupBy("axis", "share").agg(F.sum(F.col("value") * weight).alias("value"))
+
+
 def coordinate_statistics(clean: DataFrame, axes: tuple[str, ...] = ("x", "y")) -> DataFrame:
     """Per axis: count, mean, exact median, sample std, extremes, range and IQR.
 
-    Quantiles interpolate linearly at position p*(n-1). ``percentile`` keeps one counter per
-    distinct value, which stays bounded for coordinates recorded at fixed precision; use
-    :func:`coordinate_statistics_approx` for unbounded precision.
+    Quantiles interpolate linearly at position p*(n-1); see :func:`exact_quantiles`.
     """
-    measures = [
-        ("count", F.count), ("mean", F.avg), ("median", lambda v: F.percentile(v, 0.5)),
-        ("std", F.stddev_samp), ("min", F.min), ("max", F.max),
-        ("range", lambda v: F.max(v) - F.min(v)),
-        ("iqr", lambda v: F.percentile(v, 0.75) - F.percentile(v, 0.25)),
-    ]
-    return _per_axis(clean, axes, measures)
+    measures = [("count", F.count), ("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max)]
+    quartiles = exact_quantiles(clean, axes, (0.25, 0.5, 0.75)).groupBy(F.upper("axis").alias("axis")).agg(
+        *[F.max(F.when(F.col("share") == p, F.col("value"))).alias(name) for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    return _per_axis(clean, axes, measures).join(F.broadcast(quartiles), "axis", "left").select(
+        "axis", "count", "mean", "median", "std", "min", "max", (F.col("max") - F.col("min")).alias("range"),
+        (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def coordinate_statistics_approx(clean: DataFrame, axes: tuple[str, ...] = ("x", "y"),
@@ -224,10 +247,3 @@ def column_ranges(clean: DataFrame) -> DataFrame:
         F.min("x").alias("min_x"), F.max("x").alias("max_x"),
         F.min("y").alias("min_y"), F.max("y").alias("max_y"),
     )
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.features import class_index, flag, hour_cos, hour_sin, indicator_name
@@ -49,6 +49,17 @@ def fit_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     return Scaler(tuple(columns), means, stds)
 
 
+def scaler_table(spark: SparkSession, scaler: Scaler) -> DataFrame:
+    """A fitted scaler as rows of ``feature``, ``mean`` and ``std``."""
+    return spark.createDataFrame(scaler.as_rows(), "feature string, mean double, std double")
+
+
+def load_scaler(table: DataFrame) -> Scaler:
+    """Read a ``scaler_table`` (one row per feature) back."""
+    rows = sorted(table.select("feature", "mean", "std").collect())
+    return Scaler(*(tuple(column) for column in zip(*rows)))
+
+
 def standardize(df: DataFrame, columns: Sequence[str] = ("x", "y"), scaler: Scaler | None = None
                 ) -> tuple[DataFrame, Scaler]:
     """Add ``<column>_scaled`` columns, fitting the scaler on ``df`` unless one is given."""
@@ -115,13 +126,15 @@ CLUSTER_FEATURES = ("x_scaled", "y_scaled", "hour_sin", "hour_cos",
 
 
 def cluster_features(clean: DataFrame, include_year: bool = False, spec: StudySpec = DEFAULT_SPEC,
-                     keep: Sequence[str] = ("incidentdetails_id",)) -> tuple[DataFrame, dict[str, Scaler]]:
+                     keep: Sequence[str] = ("incidentdetails_id",), coordinates: Scaler | None = None
+                     ) -> tuple[DataFrame, dict[str, Scaler]]:
     """The k-means features per clean row and the fitted scalers.
 
     Scaled x and y, hour sine and cosine, severity flags in declared order and, optionally, the
-    scaled year; ``features`` holds them as one array. Collision type is not a feature.
+    scaled year; ``features`` holds them as one array. Collision type is not a feature. ``coordinates`` is the
+    scaler of an earlier fit; without it, one is fitted to these rows.
     """
-    coords = fit_scaler(clean, ["x", "y"])
+    coords = coordinates or fit_scaler(clean, ["x", "y"])
     scalers = {"coordinates": coords}
     cols = {
         "x_scaled": coords.column("x"),

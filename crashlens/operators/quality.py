@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.features import time_bin
@@ -155,11 +155,31 @@ def quarantine_invalid_reports(df: DataFrame, spec: StudySpec = DEFAULT_SPEC) ->
             .filter(F.col("rule").isNotNull()))
 
 
-def clean_reports(df: DataFrame, spec: StudySpec = DEFAULT_SPEC, extra: Sequence[str] = ()) -> DataFrame:
+def quarantine_and_count(df: DataFrame, observation: Observation, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """``quarantine_invalid_reports`` that also counts the rows breaking each rule, in the same pass.
+
+    Once the result was written, ``observed_report`` tells the counts.
+    """
+    rules = rule_columns(spec)
+    flagged = select_required(df, spec).withColumn("_broken", F.struct(*[rules[name].alias(name) for name in ROW_RULES]))
+    counted = flagged.observe(observation, *[F.count_if(F.col(f"_broken.{name}")).alias(name) for name in ROW_RULES])
+    first = F.coalesce(*[F.when(F.col(f"_broken.{name}"), name) for name in ROW_RULES])
+    return counted.withColumn("rule", first).filter(F.col("rule").isNotNull()).drop("_broken")
+
+
+def observed_report(spark: SparkSession, observation: Observation) -> DataFrame:
+    """The ``validation_report`` of a batch that ``quarantine_and_count`` went through."""
+    counts = {"missing_column": 0, **observation.get}
+    return spark.createDataFrame([(i, rule, counts[rule] or 0, not counts[rule]) for i, rule in enumerate(RULE_ORDER, 1)],
+                                 "position int, rule string, violations bigint, passed boolean")
+
+
+def clean_reports(df: DataFrame, spec: StudySpec = DEFAULT_SPEC, extra: Sequence[str] = (),
+                  types: Sequence[str] | None = None) -> DataFrame:
     """Clean study rows: valid on every rule and not the sentinel; hour and time bin derived.
 
     Columns: incidentdetails_id, datetime_pst, severity, x, y, collision_type, hour, time_bin.
-    Repeated rows stay.
+    Repeated rows stay. ``types`` selects other collision types than the classes, such as the sentinel alone.
     """
     parsed = parse_local_time(F.col(spec.time_column))
     rules = rule_columns(spec, parsed)
@@ -168,7 +188,7 @@ def clean_reports(df: DataFrame, spec: StudySpec = DEFAULT_SPEC, extra: Sequence
     typ = F.col(spec.type_column)
     hour = F.hour("datetime_pst")
     return (select_required(df, spec, extra=extra)
-            .filter(valid & typ.isin(*spec.classes))
+            .filter(valid & typ.isin(*(types or spec.classes)))
             .select("incidentdetails_id", *extra,
                     parsed.alias("datetime_pst"),
                     F.col(spec.severity_column).alias("severity"),

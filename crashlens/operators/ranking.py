@@ -8,8 +8,10 @@ runs within a bucket only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,3 +49,16 @@ def rank_within(df: DataFrame, groups: Sequence[str], key: str, tiebreak: Sequen
     bucket = F.shiftright(F.col(key), 64 - bits) if bits > 0 else F.lit(0)
     ranked = running_totals(ones, groups, bucket, [F.col(key), *[F.col(c) for c in tiebreak]], ["_one"])
     return ranked.withColumn(name, F.col("_one_cum") - 1).drop("_one", "_one_cum")
+
+
+def with_quantile_bucket(df: DataFrame, column: str, name: str, buckets: int = 1024) -> DataFrame:
+    """Number rows by equal shares of the column's values, ascending, so that piled-up values spread over many buckets.
+
+    Equal values share a bucket. Only the boundaries reach the driver.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(column, shares, F.lit(10 * buckets))).first()[0] or []
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    if len(splits) < 3:
+        return df.withColumn(name, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep").transform(df)

@@ -14,6 +14,7 @@ from crashlens.operators import features, models, quality, splits
 from crashlens.plans.exploration import PREPARE_CLASSIFICATION_SQL
 from crashlens.session import new_table_path, shared_dir
 from crashlens.sources.tables import read_reports, read_table, with_row_key
+from crashlens.spec import DEFAULT_SPEC
 
 ROW_KEY = "row_key"
 # What the jobs read of a report; rows that agree in these are interchangeable.
@@ -81,6 +82,19 @@ def scored_test_output(spark: SparkSession, base_dir: str, output_root: str | No
     return spark.read.parquet(path)
 
 
+def fill_unstated_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What both stored classifiers take the collision type of each valid report to be that states none."""
+    unstated = quality.clean_reports(read_reports(spark, base_dir), types=[DEFAULT_SPEC.sentinel])
+    rows, named = features.classification_rows(unstated, keep=["incidentdetails_id"]), ["incidentdetails_id"]
+    names = F.array(*[F.lit(c) for c in DEFAULT_SPEC.classes])
+    for kind in ("softmax", "mlp"):
+        scored = models.score(rows, _stored_model(spark, base_dir, f"{kind}_tuned"), keep=[*named, *models.MODEL_INPUTS])
+        rows = scored.withColumns({f"{kind}_type": F.element_at(names, F.col("prediction") + 1),
+                                   f"{kind}_probability": F.array_max("probability")})
+        named += [f"{kind}_type", f"{kind}_probability"]
+    return rows.select(*named, (F.col("softmax_type") == F.col("mlp_type")).alias("agree"))
+
+
 def _scoring_sql(model: str, hidden: bool) -> str:
     """Reference SQL: the forward pass as joins of unpivoted features with the parameter table."""
     inputs = ["(x - (SELECT value FROM p WHERE layer = 'x_mean' AND col = 0)) / "

@@ -6,7 +6,7 @@ classes (``operators.quality.clean_reports``). Repeated rows stay, as filed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import descriptive, features, quality, spatial
@@ -24,15 +24,17 @@ def prepare_exploration(spark: SparkSession, base_dir: str, output_root: str | N
                         strict: bool = False) -> DataFrame:
     """Validate the batch, quarantine failing rows, write the clean study table and return it.
 
-    With ``strict`` the batch fails on the first broken rule instead, as a gate before loading.
+    The validation report is counted while the quarantine is written. With ``strict`` the batch then fails on the
+    first broken rule, before any row reaches the study table.
     """
     raw = read_reports(spark, base_dir)
-    report = quality.validation_report(raw)
-    if strict:
-        quality.enforce_validation(report)
     root = output_root or shared_dir(spark)
+    observation = Observation("validation")
+    quality.quarantine_and_count(raw, observation).write.parquet(new_table_path(root, "quarantine"))
+    report = quality.observed_report(spark, observation)
     report.write.parquet(new_table_path(root, "validation_report"))
-    quality.quarantine_invalid_reports(raw).write.parquet(new_table_path(root, "quarantine"))
+    if strict:
+        quality.enforce_validation(report)
     clean_path = new_table_path(root, "clean_reports")
     quality.clean_reports(raw).write.parquet(clean_path)
     return spark.read.parquet(clean_path)

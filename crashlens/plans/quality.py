@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.timeparse import parse_local_time
+from crashlens.functions.timeparse import parse_local_time, unparsed
 from crashlens.operators import quality
 from crashlens.plans.reports_sql import (
     ALLOWED_TYPE_LIST, FIRST_RULE, PARSED_REPORTS_CTE, RULE_BOUNDS, RULE_MISSING, RULE_SEVERITY, RULE_TIME,
@@ -45,9 +45,15 @@ DROP_SENTINEL_SQL = f"""SELECT {RAW_STUDY_COLUMNS} FROM accident_reports
 WHERE COLLISION_TYPE IS DISTINCT FROM 'No Collision Stated'"""
 
 
-def domain_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Off-domain severity and collision-type values with their row counts."""
-    return quality.domain_violations(read_reports(spark, base_dir))
+def domain_violations(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Off-domain severity and collision-type values with their row counts.
+
+    With ``strict`` the job fails if there are any, and names them.
+    """
+    found = quality.domain_violations(read_reports(spark, base_dir))
+    if strict:
+        quality.check_domains(found)
+    return found
 
 
 DOMAIN_VIOLATIONS_SQL = f"""SELECT column_name, value, count FROM (
@@ -59,9 +65,12 @@ DOMAIN_VIOLATIONS_SQL = f"""SELECT column_name, value, count FROM (
 ORDER BY pos, value"""
 
 
-def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violations per rule over the whole batch; ``quality.enforce_validation`` fails on it."""
-    return quality.validation_report(read_reports(spark, base_dir))
+def validation_report(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Violations per rule over the whole batch; with ``strict`` the job fails on the first broken rule."""
+    report = quality.validation_report(read_reports(spark, base_dir))
+    if strict:
+        quality.enforce_validation(report)
+    return report
 
 
 VALIDATION_REPORT_SQL = f"""WITH {PARSED_REPORTS_CTE},
@@ -91,16 +100,17 @@ QUARANTINE_INVALID_REPORTS_SQL = f"""WITH {PARSED_REPORTS_CTE}
 SELECT * FROM (SELECT {RAW_STUDY_COLUMNS}, {FIRST_RULE} AS rule FROM parsed_reports) WHERE rule IS NOT NULL"""
 
 
-def parse_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_event_time(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Parsed local time and hour of every report; text that does not parse gives NULL.
 
-    Rows whose text does not parse are the ``time`` rule's quarantine entries.
+    Rows whose text does not parse also go to the table ``unparsed_times``.
     """
     raw = read_reports(spark, base_dir)
-    parsed = parse_local_time(F.col("DATETIME_PST"))
-    return raw.select(F.col("INCIDENTDETAILS_ID").alias("incidentdetails_id"),
-                      F.col("DATETIME_PST").alias("raw"), parsed.alias("datetime_pst"),
-                      F.hour(parsed).alias("hour"))
+    times = raw.select(F.col("INCIDENTDETAILS_ID").alias("incidentdetails_id"), F.col("DATETIME_PST").alias("raw"),
+                       parse_local_time(F.col("DATETIME_PST")).alias("datetime_pst"))
+    times.filter(unparsed(F.col("raw"), F.col("datetime_pst"))).select("incidentdetails_id", "raw").write.parquet(
+        new_table_path(output_root or shared_dir(spark), "unparsed_times"))
+    return times.withColumn("hour", F.hour("datetime_pst"))
 
 
 PARSE_EVENT_TIME_SQL = f"""WITH {PARSED_REPORTS_CTE}

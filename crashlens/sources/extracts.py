@@ -21,11 +21,11 @@ NULL_TOKENS = ("", "NA", "N/A", "null", "None")
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def records(lines: DataFrame, bucket_lines: int = 1 << 16, longest_record: int = 1_000) -> DataFrame:
+def records(lines: DataFrame, bucket_lines: int = 1 << 16) -> DataFrame:
     """One row per CSV record: ``file_name``, ``record_no`` (ascending, with gaps) and its ``text``.
 
-    A record whose quote is closed stays whole, however long it is. More than ``longest_record`` lines under a
-    quote that nothing closes, or only a quote that opens another field, are a record each, so no line is lost.
+    A record whose quote is closed stays whole, however long it is. Where nothing closes a quote, or only a quote that
+    opens another field, each line up to there is a record of its own, so no report is lost in another one's text.
     """
     quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
     with_quotes = lines.select("file_name", "line_no", "line", quotes.cast("long").alias("q"))
@@ -37,7 +37,7 @@ def records(lines: DataFrame, bucket_lines: int = 1 << 16, longest_record: int =
     closes = F.regexp_replace("line", '""', "").rlike(r'^[^"]*"(,|\s*$)')
     unclosed = numbered.groupBy("file_name", "start_cum").agg(
         F.count("*").alias("lines"), F.sum("q").alias("quotes"), F.max_by(closes, "line_no").alias("closed")).filter(
-        (F.col("lines") > longest_record) & ((F.col("quotes") % 2 == 1) | ~F.col("closed"))).drop("quotes", "closed")
+        (F.col("lines") > 1) & ((F.col("quotes") % 2 == 1) | ~F.col("closed"))).drop("quotes", "closed")
     placed = numbered.join(unclosed, ["file_name", "start_cum"], "left")
     own = F.when(F.col("lines").isNull(), F.lit(0)).otherwise(F.col("line_no"))
     grouped = placed.groupBy("file_name", F.struct("start_cum", own.alias("line_no")).alias("record_no")).agg(
@@ -46,9 +46,12 @@ def records(lines: DataFrame, bucket_lines: int = 1 << 16, longest_record: int =
     return grouped.filter(F.col("text") != "")
 
 
-def parse_extracts(lines: DataFrame, columns: Sequence[tuple[str, str]] = REPORT_COLUMNS) -> DataFrame:
+def parse_extracts(lines: DataFrame, columns: Sequence[tuple[str, str]] = REPORT_COLUMNS,
+                   keep_file: bool = False) -> DataFrame:
     """Typed report rows from extract lines, binding every column by the file's header name.
 
+    With ``keep_file`` each row also names its ``file_name``, in front.
+
     Missing-value tokens become NULL, other text is kept exactly; numbers that do not convert
     become NULL. A column that a file's header lacks is NULL, and columns that are not asked for are left out.
     """
@@ -68,4 +71,4 @@ def parse_extracts(lines: DataFrame, columns: Sequence[tuple[str, str]] = REPORT
         raw = F.try_element_at(F.col("values"), F.nullif(F.array_position(F.col("header"), F.lit(name)), F.lit(0)).cast("int"))
         value = F.when(raw.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(raw)
         out.append((value if kind == "string" else value.try_cast(kind)).alias(name))
-    return body.select(*out)
+    return body.select(*["file_name"][:keep_file], *out)

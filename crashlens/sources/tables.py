@@ -25,13 +25,17 @@ def read_reports(spark: SparkSession, base_dir: str, name: str = "accident_repor
     return read_table(spark, base_dir, name)
 
 
-def with_row_key(df: DataFrame, columns: Sequence[str], name: str = "row_key") -> DataFrame:
+def with_row_key(df: DataFrame, columns: Sequence[str], name: str = "row_key", run: int = 100_000) -> DataFrame:
     """The given columns, and a key that tells identical rows apart.
 
     The key is a hash of the row's content and the number of the copy, so it depends neither on how the
-    table is stored nor on how it is partitioned. Copies are counted before they are shuffled.
+    table is stored nor on how it is partitioned. Copies are counted before they are shuffled; a row with more
+    than ``run`` copies is dealt to several tasks, so many at a time.
     """
     counted = df.groupBy(*columns).agg(F.count("*").cast("int").alias("copies"))
-    content = (F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns), F.explode(F.sequence(F.lit(1), "copies")))
-    return counted.select(*columns, *[c.alias(f"{name}_{i}") for i, c in enumerate(content)]).select(
-        *columns, F.struct(*[f"{name}_{i}" for i in range(3)]).alias(name))
+    few = counted.filter(F.col("copies") <= run).withColumn("_from", F.lit(1))
+    many = counted.filter(F.col("copies") > run).withColumn("_from", F.explode(F.sequence(F.lit(1), "copies", F.lit(run))))
+    last = F.least(F.col("copies"), F.col("_from") + run - 1)
+    rows = few.unionByName(many.repartition("_from")).withColumn("_copy", F.explode(F.sequence("_from", last)))
+    return rows.select(*columns, F.struct(F.xxhash64(*columns).alias(f"{name}_0"), F.xxhash64(F.lit(1), *columns).alias(f"{name}_1"),
+                                          F.col("_copy").alias(f"{name}_2")).alias(name))

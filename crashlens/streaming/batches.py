@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -20,7 +20,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def committed_attempts(spark: SparkSession, table: str, batch: str) -> list[str]:
     """Folders of the attempts at a batch that finished writing, in order."""
-    path, fs = _hadoop_path(spark, f"{table.rstrip('/')}/{batch}")
+    path, fs = hadoop_path(spark, f"{table.rstrip('/')}/{batch}")
     if not fs.exists(path):
         return []
     jvm = spark.sparkContext._jvm
@@ -37,7 +37,7 @@ def write_batch(frame: DataFrame, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed batches of a table, one attempt per batch, with its ``batch_id``."""
-    path, fs = _hadoop_path(spark, table)
+    path, fs = hadoop_path(spark, table)
     batches = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
     finished = [attempts[0] for batch in batches if batch.startswith("batch_id=")
                 and (attempts := committed_attempts(spark, table, batch))]

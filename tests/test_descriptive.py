@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 
 from crashlens.functions.stats import chi2_log_sf, chi2_sf
@@ -151,3 +152,13 @@ def test_approximate_quartiles_stay_within_rank_bound(spark, data_root):
         assert q in set(values.tolist())
         lo, hi = np.searchsorted(values, q, "left"), np.searchsorted(values, q, "right")
         assert lo - 0.001 * n <= p * n <= hi + 0.001 * n
+
+
+@pytest.mark.parametrize("cell", [1e-6, 3.0])
+def test_exact_quantiles_match_a_plain_sort(spark, cell):
+    draw = np.random.default_rng(2)
+    values = [None, *np.round(draw.normal(size=201), 2).tolist(), *[0.25] * 90, -7.5]
+    table = spark.createDataFrame([(v, 4.0) for v in values], "v double, w double")
+    shares = (0.0, 0.1, 0.25, 0.5, 1.0)
+    found = {(r["axis"], r["share"]): r["value"] for r in descriptive.exact_quantiles(table, ["v", "w"], shares, cell).collect()}
+    assert found == pytest.approx({("v", p): np.quantile(values[1:], p) for p in shares} | {("w", p): 4.0 for p in shares})

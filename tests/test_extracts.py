@@ -2,6 +2,8 @@ import csv
 import io
 import random
 
+import pytest
+
 from crashlens.sources.extracts import parse_extracts
 from crashlens.spec import REPORT_COLUMNS
 
@@ -78,18 +80,18 @@ def test_header_may_lack_columns_and_lead_with_others(spark):
     assert sorted(tuple(r) for r in got) == [("Ring", 121.5, None), ("Spur, old", None, None)]
 
 
-def test_unclosed_quote_does_not_swallow_the_file(spark):
+@pytest.mark.parametrize("following", [3, 900, 1_100])
+def test_unclosed_quote_does_not_swallow_the_file(spark, following):
     from crashlens.sources.extracts import records
 
     # Deliberately broken: the quote in line 2 is never closed.
-    lines = ["ROAD,X", '"Ring,1', *[f"Spur {i},{i}" for i in range(40)]]
+    lines = ["ROAD,X", '"Ring,1', *[f"Spur {i},{i}" for i in range(following)]]
     frame = spark.createDataFrame([("a.csv", i + 1, t) for i, t in enumerate(lines)],
                                   "file_name string, line_no long, line string")
-    assert sorted(r["text"] for r in records(frame, longest_record=10).collect()) == sorted(lines)
-    assert records(frame).count() == 2
+    assert sorted(r["text"] for r in records(frame).collect()) == sorted(lines)
     # Also broken: only the quote that opens a later field follows.
-    later = frame.union(spark.createDataFrame([("a.csv", 43, 'Ring,"Spur, old"')], frame.schema))
-    assert records(later, longest_record=10).count() == 43
+    later = frame.union(spark.createDataFrame([("a.csv", len(lines) + 1, 'Ring,"Spur, old"')], frame.schema))
+    assert records(later).count() == len(lines) + 1
 
 
 def test_long_quoted_field_stays_one_record(spark):
