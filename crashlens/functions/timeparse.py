@@ -17,68 +17,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?(?:([+-])(\d{2}):(\d{2}))?$"
-SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?( [AaPp][Mm])?$"
-OFFSET_PATTERN = r"([+-])(\d{2}):(\d{2})$"
-
-# Each text shape with the Spark datetime patterns that may read it, tried in order; single
-# letters accept one or two digits. Slash dates try month first, then day first.
-_D = r"\d{1,2}"
-ISO_SHAPES = (
-    (rf"^\d{{4}}-{_D}-{_D} {_D}:{_D}:{_D}$", ("yyyy-M-d H:m:s",)),
-    (rf"^\d{{4}}-{_D}-{_D}T{_D}:{_D}:{_D}$", ("yyyy-M-d'T'H:m:s",)),
-    (rf"^\d{{4}}-{_D}-{_D} {_D}:{_D}$", ("yyyy-M-d H:m",)),
-    (rf"^\d{{4}}-{_D}-{_D}T{_D}:{_D}$", ("yyyy-M-d'T'H:m",)),
-)
-SLASH_SHAPES = (
-    (rf"^{_D}/{_D}/\d{{4}} {_D}:{_D}:{_D}$", ("M/d/yyyy H:m:s", "d/M/yyyy H:m:s")),
-    (rf"^{_D}/{_D}/\d{{4}} {_D}:{_D}$", ("M/d/yyyy H:m", "d/M/yyyy H:m")),
-    (rf"^{_D}/{_D}/\d{{4}} {_D}:{_D}:{_D} [AaPp][Mm]$", ("M/d/yyyy h:m:s a", "d/M/yyyy h:m:s a")),
-    (rf"^{_D}/{_D}/\d{{4}} {_D}:{_D} [AaPp][Mm]$", ("M/d/yyyy h:m a", "d/M/yyyy h:m a")),
-)
+# Years, months and so on are numbered groups; single digits are allowed for all but the year.
+ISO_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}(:\d{1,2})?([+-]\d{2}:\d{2})?$"
+SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{1,2})(:\d{1,2})?( [AaPp][Mm])?$"
+OFFSET_PATTERN = r"[+-]\d{2}:\d{2}$"
 
 # The study's local zone, UTC+8, in minutes.
 LOCAL_OFFSET_MINUTES = 480
 
 
-def _first_parse(text: Column, formats) -> Column:
-    """Wall-clock time from the first format that reads the whole text, else NULL.
-
-    ``try_to_timestamp`` only tells whether a format reads the text; the value itself comes from
-    ``to_timestamp_ntz``, which never applies a zone, so daylight-saving rules of the session zone
-    cannot move the wall clock.
-    """
-    parsed = None
-    for f in formats:
-        valid = F.try_to_timestamp(text, F.lit(f)).isNotNull()
-        value = F.to_timestamp_ntz(text, F.lit(f))
-        parsed = F.when(valid, value) if parsed is None else parsed.when(valid, value)
-    return parsed
+def _shifted(wall: Column, text: Column, local_offset_minutes: int) -> Column:
+    """The local wall clock of a time that was read without its UTC offset; NULL for offsets beyond 18 hours."""
+    minutes = F.right(text, F.lit(5))
+    offset = F.left(minutes, F.lit(2)).cast("int") * 60 + F.right(minutes, F.lit(2)).cast("int")
+    signed = F.when(F.substr(text, F.length(text) - 5, F.lit(1)) == "-", -offset).otherwise(offset)
+    return F.when(offset <= 18 * 60, F.timestamp_add("MINUTE", F.lit(local_offset_minutes) - signed, wall))
 
 
-def _by_shape(text: Column, shapes) -> Column:
-    """Parse with the formats of the one shape the text has; NULL when it has none."""
-    expr = None
-    for pattern, formats in shapes:
-        cond = text.rlike(pattern)
-        parsed = _first_parse(text, formats)
-        expr = F.when(cond, parsed) if expr is None else expr.when(cond, parsed)
-    return expr
+def _on_24_hours(wall: Column, text: Column) -> Column:
+    """A time that was read with the hour of a 12-hour clock, by the AM or PM at the end of its text."""
+    half = F.when(F.lower(F.right(text, F.lit(2))) == "pm", 12).otherwise(0)
+    hour = F.hour(wall)
+    return F.when(hour.between(1, 12), F.timestamp_add("HOUR", hour % 12 + half - hour, wall))
 
 
 def parse_local_time(text: Column, local_offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
-    """``timestamp_ntz`` on the local wall clock, or NULL when the text is not a valid date-time."""
+    """``timestamp_ntz`` on the local wall clock, or NULL when the text is not a valid date-time.
+
+    One pattern tells that a text has an accepted shape, and one cast reads all of its fields. Slash dates are put in
+    the order of the others first. The cast never applies a zone, so daylight-saving rules cannot move the clock.
+    """
     s = F.trim(text)
-    sign = F.regexp_extract(s, OFFSET_PATTERN, 1)
-    offset = ((F.regexp_extract(s, OFFSET_PATTERN, 2).try_cast("int") * 60
-               + F.regexp_extract(s, OFFSET_PATTERN, 3).try_cast("int"))
-              * F.when(sign == "-", -1).otherwise(1))
-    wall = _by_shape(F.regexp_replace(s, OFFSET_PATTERN, ""), ISO_SHAPES)
-    iso = F.when(sign == "", wall).otherwise(
-        F.when(offset.between(-18 * 60, 18 * 60),
-               F.timestamp_add("MINUTE", F.lit(local_offset_minutes) - offset, wall)))
-    return (F.when(s.rlike(ISO_PATTERN), iso)
-            .when(s.rlike(SLASH_PATTERN), _by_shape(s, SLASH_SHAPES)))
+    away = F.left(s, F.length(s) - 6).try_cast("timestamp_ntz")
+    by_order = [F.regexp_replace(s, SLASH_PATTERN, order).try_cast("timestamp_ntz") for order in ("$3-$1-$2 $4$5", "$3-$2-$1 $4$5")]
+    slash = F.coalesce(*by_order)
+    return (F.when(s.rlike(ISO_PATTERN), F.when(s.rlike(OFFSET_PATTERN), _shifted(away, s, local_offset_minutes))
+                   .otherwise(s.try_cast("timestamp_ntz")))
+            .when(s.rlike(SLASH_PATTERN), F.when(s.rlike("[Mm]$"), _on_24_hours(slash, s)).otherwise(slash)))
 
 
 def unparsed(text: Column, parsed: Column) -> Column:
