@@ -17,8 +17,6 @@ from crashlens.llm.frames import carry, documents, restore
 
 KEEP = 0.5
 TEMPER = 0.7
-MOST_GROUPS = 1_000
-OTHERS = "(others)"
 DIMENSIONS = ("source", "lang", "topic")
 
 
@@ -63,8 +61,8 @@ def sampling_chances(docs: DataFrame, source: Column, lang: Column, topic: Colum
     """Add ``topic``, ``chance`` and ``sampled`` to every row.
 
     ``targets`` gives shares per dimension (``source``, ``lang``, ``topic``); a dimension without them gets its
-    present shares, tempered. A token is taken as four characters. Null groups are one group, "(none)"; the
-    groups of a dimension beyond the MOST_GROUPS largest are drawn as one. Whether a row is drawn
+    present shares, tempered. A token is taken as four characters. Null groups are one group, "(none)". Every group
+    is raked, however small; the driver holds one number per combination of groups. Whether a row is drawn
     depends on its id, its text and the seed alone, so repeated rows share their fate.
     """
     working = carry(docs, source=F.coalesce(source.cast("string"), F.lit("(none)")),
@@ -72,22 +70,15 @@ def sampling_chances(docs: DataFrame, source: Column, lang: Column, topic: Colum
                     topic=F.coalesce(topic.cast("string"), F.lit("(none)")),
                     tokens=F.ceil(F.coalesce(F.char_length(text_column), F.lit(0)) / 4),
                     draw=F.xxhash64(F.col(id_column), F.col(text_column), F.lit(seed)))
-    grouped = working
-    for name in DIMENSIONS:
-        largest = [r[0] for r in working.groupBy(name).agg(F.sum("tokens").alias("n"))
-                   .orderBy(F.desc("n"), name).limit(MOST_GROUPS + 1).collect()]
-        if len(largest) > MOST_GROUPS:
-            grouped = grouped.withColumn(name, F.when(F.col(name).isin(largest[:-1]), F.col(name)).otherwise(OTHERS))
-    # One row per cell: bounded by the groups of each dimension.
-    cells = grouped.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
+    # One row per combination of groups.
+    cells = working.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
     shares = {name: cells.groupby(name)["tokens"].sum() / max(cells["tokens"].sum(), 1) for name in DIMENSIONS}
     goals = {name: pd.Series((targets or {})[name], dtype=float) if name in (targets or {}) else tempered(shares[name])
              for name in DIMENSIONS}
     cells["chance"] = raked_chances(cells, goals, keep)
-    table = docs.sparkSession.createDataFrame(
-        list(cells[[*DIMENSIONS, "chance"]].itertuples(index=False, name=None)),
-        "source string, lang string, topic string, chance double")
-    drawn = grouped.join(F.broadcast(table), list(DIMENSIONS))
+    table = docs.sparkSession.createDataFrame(cells[[*DIMENSIONS, "chance"]],
+                                              "source string, lang string, topic string, chance double")
+    drawn = working.join(table, list(DIMENSIONS))
     uniform = F.pmod("draw", F.lit(1 << 53)) / F.lit(float(1 << 53))
     return restore(drawn, docs.columns, topic=F.col("topic"), chance=F.col("chance"),
                    sampled=uniform < F.col("chance"))

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.frames import CARRIED, carry, documents, restore, with_carried
@@ -36,6 +36,9 @@ _WORD_BYTES = 16
 # Made-up votes on prose and on junk, as shares of all texts: none, for prose, for junk.
 _EXPECTED = np.array([[0.01, 0.03], [0.0899, 0.03], [0.0001, 0.04]])
 
+# Scripts that put no spaces between words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+
 _IS_LOWER = np.array([chr(b).islower() and b < 128 for b in range(256)])
 _IS_UPPER = np.array([chr(b).isupper() and b < 128 for b in range(256)])
 _IS_SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
@@ -47,6 +50,14 @@ _SHAPE = np.select([_IS_UPPER, _IS_LETTER, _IS_SPACE, _IS_DIGIT], [ord("A"), ord
                    np.arange(256)).astype(np.uint64)
 
 
+def spaced(text: Column) -> Column:
+    """Text in which scripts written without spaces look like others: a space after every two letters or so, and
+    their punctuation as in Latin script. Otherwise their prose would pass for one endless word."""
+    marks = F.regexp_replace(F.translate(text, "。．，、！？；：「」『』（）", "..,,!?;:\"\"\"\"()"), f"(?<=[.,!?;:])(?=[{_UNSPACED}])", " ")
+    cut = F.regexp_replace(marks, f"([{_UNSPACED}]{{2}})(?=[{_UNSPACED}])", "$1 ")
+    return F.when(text.rlike(f"[{_UNSPACED}]"), cut).otherwise(text)
+
+
 def without_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     """Bytes, offsets and words of texts in which words that hold a digit are blanked out: telephone
     numbers and the like say nothing about the prose around them."""
@@ -175,7 +186,7 @@ def train_scorer(docs: DataFrame, text_column: str = "text", training_docs: int
                     [pa.array(votes(measures(part))), pa.FixedSizeListArray.from_arrays(features, FEATURES).cast(pa.list_(pa.float32()))],
                     ["pattern", "features"])
 
-    texts = docs.select(F.xxhash64(*[F.col(c) for c in docs.columns]).alias("draw"), F.col(text_column).alias("text"))
+    texts = docs.select(F.xxhash64(*[F.col(c) for c in docs.columns]).alias("draw"), spaced(F.col(text_column)).alias("text"))
     # At most 3^7 patterns.
     found = texts.select("text").mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).toPandas()
     if found.empty:
@@ -209,7 +220,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text
                 [CARRIED, "quality"])
 
     text = F.col(text_column)
-    working = carry(docs, text=text, filled=F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    working = carry(docs, text=spaced(text), filled=F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
     return restore(working.mapInArrow(run, with_carried(working, "quality double")), docs.columns, quality=F.col("quality"))
 
 

@@ -16,6 +16,8 @@ with odds of about n / 2^48 / owners; one per ten billion windows or so.
 
 from __future__ import annotations
 
+import re
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ _KEPT_BYTES = 6
 # A word is spelt with three letters of 64; each position has letters of its own, so matches begin at words.
 _LETTERS = 64
 _OTHER_WORD = 1
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def packed(hashes: np.ndarray) -> bytes:
@@ -166,6 +169,26 @@ def covered_words(hashes: np.ndarray, rows: np.ndarray, ids: np.ndarray, phrases
     return np.cumsum(change[:-1]) > 0
 
 
+def cut_out(text: bytes, gone: list[bool]) -> bytes:
+    """A text without the words marked ``gone``, its other white space as it was.
+
+    Only within a line, the gap behind a cut passage goes too, since the one before it stays.
+    """
+    kept, at, cutting = [], 0, False
+    for word, cut in zip(_WORD.finditer(text), gone):
+        if cut and not cutting:
+            kept.append(text[at:word.start()])
+        elif cutting and not cut:
+            gap = text[at:word.start()]
+            within_line = b"\n" not in gap and (not kept[-1] or kept[-1][-1:].isspace())
+            kept.append(b"" if within_line else gap)
+            at = word.start()
+        if cut:
+            at = word.end()
+        cutting = cut
+    return b"".join([*kept, text[at:]])
+
+
 def without_passages(block: pa.Table, seen: pa.Table, width: int) -> pa.Table:
     """The documents of a block with their repeated passages cut out."""
     block = block.combine_chunks()
@@ -178,19 +201,25 @@ def without_passages(block: pa.Table, seen: pa.Table, width: int) -> pa.Table:
     n_words = np.bincount(rows, minlength=len(ids))
     n_removed = np.bincount(rows[removed], minlength=len(ids))
     ends = np.cumsum(n_words)
-    kept = []
+    kept, rest = [], []
     for text, end, n, cut in zip(block["text"], ends.tolist(), n_words.tolist(), n_removed.tolist()):
-        words = (text.as_py() or "").encode().split()
+        whole = (text.as_py() or "").encode()
+        words, left = whole.split(), None
         if cut:
-            words = [w for w, gone in zip(words, removed[end - n:end].tolist()) if not gone]
+            gone = removed[end - n:end].tolist()
+            words, left = [w for w, g in zip(words, gone) if not g], cut_out(whole, gone)
         kept.append(b" ".join(words))
+        rest.append(left)
     return pa.table({CARRIED: block[CARRIED], "n_words": pa.array(n_words), "n_removed": pa.array(n_removed),
-                     "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
+                     "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
+                     "cut_text": pa.array(rest, pa.binary()).cast(pa.string())})
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                              width: int = WIDTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Add ``n_words``, ``n_removed`` and ``kept_text``: what is left, joined by single spaces.
+    """Add ``n_words``, ``n_removed``, ``kept_text`` (what is left, joined by single spaces) and ``cut_text``.
+
+    ``cut_text`` is the text without the repeated passages and with its layout; it is null where nothing was cut.
 
     Words are runs of anything but ASCII white space. A null text has no words and an empty
     ``kept_text``. Documents of fewer than ``width`` words lose nothing. Rows with the same id count as
@@ -211,9 +240,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     sent = working.groupBy("block").applyInArrow(send, "owner int, block int, hashes binary")
     seen = sent.groupBy("owner").applyInArrow(seen_earlier, "block int, hashes binary")
     kept = working.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(
-        locate, with_carried(working, "n_words long, n_removed long, kept_text string"))
+        locate, with_carried(working, "n_words long, n_removed long, kept_text string, cut_text string"))
     return restore(kept, docs.columns, n_words=F.col("n_words"), n_removed=F.col("n_removed"),
-                   kept_text=F.col("kept_text"))
+                   kept_text=F.col("kept_text"), cut_text=F.col("cut_text"))
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,7 +56,10 @@ def test_repeated_passages_match_a_plain_count(spark, texts, block_bytes):
                 gone.update(range(k, k + 13))
         expected.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
     found = repeated_passages.remove_repeated_passages(table(spark, texts), block_bytes=block_bytes)
-    assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_words", "score", "n_removed", "kept_text"]
+    assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_words", "score", "n_removed", "kept_text",
+                             "cut_text"]
+    for r in found.filter("n_removed > 0").collect():
+        assert " ".join(spoken(r["cut_text"])) == r["kept_text"]
     rows = [tuple(r) for r in found.select("doc_id", "n_words", "n_removed", "kept_text").collect()]
     assert sorted(rows, key=str) == sorted(expected, key=str)
 
@@ -176,6 +179,22 @@ def test_quality_tells_prose_from_junk(spark, texts):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _ in prose}
 
 
+# Made-up prose in scripts without spaces or capitals.
+OTHER_SCRIPTS = [
+    "今天天气很好，我们去公园散步。孩子们在草地上玩耍，老人坐在长椅上聊天。湖边有许多花，颜色鲜艳。中午我们在附近的小饭馆吃了面条。",
+    "昨日は友達と一緒に京都へ行きました。古いお寺を見て、静かな庭を歩きました。昼ごはんにはおいしい蕎麦を食べて、川のそばで休みました。",
+    "เมื่อวานนี้ฉันไปตลาดกับแม่ เราซื้อผักและผลไม้หลายอย่าง แม่ทำอาหารเย็นอร่อยมาก หลังจากนั้นเรานั่งคุยกันที่ระเบียงบ้าน",
+    "ذهبنا أمس إلى السوق القديم في وسط المدينة. اشترينا الخبز والفواكه الطازجة، ثم جلسنا في مقهى صغير نشرب الشاي.",
+]
+
+
+def test_rare_scripts_are_prose_too(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    asked = spark.createDataFrame([*enumerate(OTHER_SCRIPTS), (9, "好" * 300), (10, "★☆■□◆◇" * 40)], "doc_id long, text string")
+    kept = quality.only_prose(docs.unionByName(asked.withColumn("doc_id", -1 - F.col("doc_id"))))
+    assert sorted(-1 - r["doc_id"] for r in kept.filter("doc_id < 0").collect()) == [0, 1, 2, 3]
+
+
 def test_toxic_words_are_learnt_in_any_company(spark, texts):
     draw = random.Random(3)
     calm = [t for i, t in texts if t and 60 < len(t) < 900]
@@ -207,6 +226,18 @@ def test_mixture_reaches_target_shares(spark):
     assert abs(sum(r["source"] == "s0" for r in rows) / len(rows) - 0.4) < 0.06
 
 
+def test_smallest_of_many_sources_reaches_its_target(spark):
+    rows = [(i, "word " * (8 if i < 5_000 else 40), "en", f"s{i % 5_000}") for i in range(10_000)]
+    docs = spark.createDataFrame([*rows, *[(20_000 + i, "word " * 8, "en", "small") for i in range(10)]],
+                                 "doc_id long, text string, lang string, source string")
+    kind = F.lit("all")
+    goals = {"source": {"small": 0.00012}, "lang": {"en": 1.0}, "topic": {"all": 1.0}}
+    found = mixture.sampling_chances(docs, F.col("source"), F.col("lang"), kind, targets=goals, keep=0.2)
+    tokens = F.sum(F.ceil(F.char_length("text") / 4) * F.col("chance"))
+    share = found.filter("source = 'small'").agg(tokens).first()[0] / found.agg(tokens).first()[0]
+    assert abs(share / 0.00012 - 1) < 0.01
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, [(1, "x")]).filter("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
