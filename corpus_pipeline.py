@@ -28,15 +28,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of which nothing is left goes.
 
-    Documents without such passages keep their text as it is, white space included.
+    Line breaks and indentation outside the passages stay as they are.
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
     cut = remove_repeated_passages(rows).filter("n_removed = 0 OR n_removed < n_words")
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept_text"))
-    changed = cut.select("row", text.alias("text"), "n_removed")
-    size = F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.char_length("text"))
-    own = {"text": F.col("text"), "n_chars": size}
-    return changed.select(*[own.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
+    size = F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.char_length("cut_text"))
+    own = {"text": F.coalesce("cut_text", "row.text"), "n_chars": size}
+    return cut.select(*[own.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def leave_out_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
