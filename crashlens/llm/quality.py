@@ -36,8 +36,8 @@ _WORD_BYTES = 16
 # Made-up votes on prose and on junk, as shares of all texts: none, for prose, for junk.
 _EXPECTED = np.array([[0.01, 0.03], [0.0899, 0.03], [0.0001, 0.04]])
 
-# Scripts that put no spaces between words.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+# Scripts that put no spaces between words: Thai to Myanmar, Khmer, Japanese syllables and Chinese characters.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 _IS_LOWER = np.array([chr(b).islower() and b < 128 for b in range(256)])
 _IS_UPPER = np.array([chr(b).isupper() and b < 128 for b in range(256)])
