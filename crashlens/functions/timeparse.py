@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Years, months and so on are numbered groups; single digits are allowed for all but the year.
+# Single digits are allowed for all fields but the year.
 ISO_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}(:\d{1,2})?([+-]\d{2}:\d{2})?$"
 SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{1,2})(:\d{1,2})?( [AaPp][Mm])?$"
 OFFSET_PATTERN = r"[+-]\d{2}:\d{2}$"

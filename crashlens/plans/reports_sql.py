@@ -6,7 +6,6 @@ modules compose them into reference SQL for their own results.
 
 from __future__ import annotations
 
-from crashlens.functions.timeparse import ISO_PATTERN, SLASH_PATTERN
 from crashlens.spec import DEFAULT_SPEC
 
 
@@ -20,6 +19,10 @@ ALLOWED_TYPE_LIST = _quoted(DEFAULT_SPEC.allowed_types)
 X_LOW, X_HIGH = DEFAULT_SPEC.x_bounds
 Y_LOW, Y_HIGH = DEFAULT_SPEC.y_bounds
 
+# The accepted date-time texts, with a group for each field.
+ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?(?:([+-])(\d{2}):(\d{2}))?$"
+SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?( [AaPp][Mm])?$"
+
 # Parsed local time of every report, as the column parsed_time.
 PARSED_REPORTS_CTE = f"""
 _text AS (SELECT *, trim(DATETIME_PST) AS _t FROM accident_reports),
