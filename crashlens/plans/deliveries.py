@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import clusters, features, kmeans, quality
 from crashlens.plans import clustering
+from crashlens.plans.quality import csv_scan
 from crashlens.session import new_table_path, shared_dir
 from crashlens.sources.extracts import parse_extracts
 from crashlens.sources.loads import COMMIT_TABLE, file_digests, new_load, read_loaded
@@ -96,6 +97,5 @@ def place_reports(clean: DataFrame, folder: str) -> DataFrame:
 
 def assign_new_reports(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """In which cluster of the filed reports each newly delivered clean report lies, and how far from its centre."""
-    folder = fit_placement(spark, base_dir, output_root or shared_dir(spark))
-    delivered = parse_extracts(read_table(spark, base_dir, "report_extract_lines"))
-    return place_reports(quality.clean_reports(delivered), folder)
+    root = output_root or shared_dir(spark)
+    return place_reports(quality.clean_reports(csv_scan(spark, base_dir, root)), fit_placement(spark, base_dir, root))
