@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import descriptive, features, quality, spatial
-from crashlens.plans.reports_sql import CLEAN_REPORTS_CTE
+from crashlens.functions.names import full_name
+from crashlens.operators import descriptive, features, quality, spatial, weighting
+from crashlens.plans.reports_sql import CLEAN_REPORTS_CTE, FIRST_RULE
 from crashlens.session import new_table_path, shared_dir
 from crashlens.sources.tables import read_reports
 from crashlens.spec import DEFAULT_SPEC
@@ -474,3 +475,36 @@ _CLASS_LABEL = "CASE collision_type " + " ".join(
 PREPARE_CLASSIFICATION_SQL = f"""WITH {CLEAN_REPORTS_CTE}
 SELECT incidentdetails_id, x, y, sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
        {_flag_sql('severity', sorted(DEFAULT_SPEC.severities))}, CAST({_CLASS_LABEL} AS INTEGER) AS label FROM clean"""
+
+
+def representative_shares(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Collision-type shares in which reports that state a type stand for similar ones that state none.
+
+    Similar are those of one severity, hour and agency. How many reports no other one represents is written to the
+    table ``representation``.
+    """
+    root = output_root or shared_dir(spark)
+    reports = quality.clean_reports(read_reports(spark, base_dir), extra=["REPORTING_AGENCY"], types=DEFAULT_SPEC.allowed_types)
+    named = reports.withColumn("agency", full_name(F.col("REPORTING_AGENCY")))
+    path = new_table_path(root, "weighted_counts")
+    weighting.weighted_counts(named, ["severity", "hour", "agency"]).write.parquet(path)
+    weighted = spark.read.parquet(path)
+    weighting.representation(weighted).write.parquet(new_table_path(root, "representation"))
+    return weighting.representative_shares(weighted)
+
+
+_AGENCY = r"""nullif(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+    trim(regexp_replace(upper(REPORTING_AGENCY), '[ \t\r\n]+', ' ', 'g')),
+    '(^| )AVE\.?$', '\1AVENUE'), '(^| )AVE\.? ', '\1AVENUE ', 'g'), '(^| )RD\.?$', '\1ROAD'), '(^| )RD\.? ', '\1ROAD ', 'g'), '')"""
+
+REPRESENTATIVE_SHARES_SQL = f"""WITH {CLEAN_REPORTS_CTE},
+valid AS (
+  SELECT SEVERITY AS severity, hour(parsed_time) AS hour, {_AGENCY} AS agency, COLLISION_TYPE AS type,
+    COLLISION_TYPE <> '{DEFAULT_SPEC.sentinel}' AS stated
+  FROM parsed_reports WHERE ({FIRST_RULE}) IS NULL),
+weighed AS (
+  SELECT *, count(*) OVER alike / count(*) FILTER (stated) OVER alike AS weight
+  FROM valid WINDOW alike AS (PARTITION BY severity, hour, agency))
+SELECT type AS collision_type, count(*) AS count, 100 * count(*) / sum(count(*)) OVER () AS percentage,
+  sum(weight) AS weighted_count, 100 * sum(weight) / sum(sum(weight)) OVER () AS weighted_percentage
+FROM weighed WHERE stated GROUP BY type"""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.timeparse import parse_local_time, unparsed
-from crashlens.operators import quality
+from crashlens.operators import quality, repair
 from crashlens.plans.reports_sql import (
-    ALLOWED_TYPE_LIST, FIRST_RULE, PARSED_REPORTS_CTE, RULE_BOUNDS, RULE_MISSING, RULE_SEVERITY, RULE_TIME,
-    RULE_TYPE, SEVERITY_LIST,
+    ALLOWED_TYPE_LIST, CLASS_LIST, CLEAN_REPORTS_CTE, FIRST_RULE, PARSED_REPORTS_CTE, RULE_BOUNDS, RULE_MISSING, RULE_SEVERITY, RULE_TIME,
+    RULE_TYPE, SEVERITY_LIST, TIME_BIN_CASE,
 )
 from crashlens.spec import DEFAULT_SPEC
 from crashlens.session import new_table_path, shared_dir
@@ -189,3 +189,58 @@ def csv_scan(spark: SparkSession, base_dir: str, output_root: str | None = None,
     if report_table:
         written.write.mode("append").parquet(report_table)
     return written
+
+
+def repair_reports(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """The study table with misspelt labels, wrong times and stray coordinates repaired; says what was repaired.
+
+    Reports that still break a rule go to the table ``unusable_reports`` with the first rule they break.
+    """
+    root = output_root or shared_dir(spark)
+    repaired_path = new_table_path(root, "repaired_reports")
+    repair.repaired_reports(read_reports(spark, base_dir)).write.parquet(repaired_path)
+    repaired = spark.read.parquet(repaired_path)
+    quality.quarantine_invalid_reports(repaired).write.parquet(new_table_path(root, "unusable_reports"))
+    study_path = new_table_path(root, "repaired_study")
+    study = quality.clean_reports(repaired, extra=["repairs"])
+    study.select(*[c for c in study.columns if c != "repairs"], "repairs").write.parquet(study_path)
+    return spark.read.parquet(study_path)
+
+
+def _declared_sql(column: str, declared) -> str:
+    bare = "translate(lower({}), ' -' || chr(9) || chr(10) || chr(13), '')".format
+    cases = " ".join(f"WHEN {bare(column)} = {bare(repr(v))} THEN {v!r}" for v in declared)
+    return f"CASE {cases} ELSE {column} END"
+
+
+_INSIDE = "coalesce({} BETWEEN 120.96 AND 121.08 AND {} BETWEEN 14.51 AND 14.68, false)".format
+_PLACE = r"nullif(trim(regexp_replace(upper(LOCATION_TEXT), '[ \t\r\n]+', ' ', 'g')), '')"
+
+REPAIR_REPORTS_SQL = f"""WITH {CLEAN_REPORTS_CTE},
+medians AS (
+  SELECT {_PLACE} AS place, median(X) AS mx, median(Y) AS my FROM parsed_reports
+  WHERE ({FIRST_RULE}) IS NULL AND COLLISION_TYPE <> '{DEFAULT_SPEC.sentinel}' GROUP BY ALL),
+exact AS (
+  SELECT *, {_PLACE} AS place, TRY_CAST(DATE_UTC || ' ' || TIME_UTC AS TIMESTAMP) + INTERVAL 8 HOUR AS utc_time,
+    {_INSIDE("X", "Y")} AS inside, {_INSIDE("Y", "X")} AS swapped,
+    {_declared_sql("SEVERITY", DEFAULT_SPEC.severities)} AS new_severity,
+    {_declared_sql("COLLISION_TYPE", DEFAULT_SPEC.allowed_types)} AS new_type
+  FROM parsed_reports),
+mended AS (
+  SELECT e.*,
+    CASE WHEN parsed_time IS NULL OR abs(epoch(parsed_time) - epoch(utc_time)) >= 60 THEN coalesce(utc_time, parsed_time)
+         ELSE parsed_time END AS new_time,
+    CASE WHEN inside THEN X WHEN swapped THEN Y ELSE coalesce(mx, X) END AS new_x,
+    CASE WHEN inside THEN Y WHEN swapped THEN X ELSE coalesce(my, Y) END AS new_y,
+    NOT inside AND (swapped OR mx IS NOT NULL) AS moved
+  FROM exact e LEFT JOIN medians m ON m.place = e.place),
+repaired AS (
+  SELECT INCIDENTDETAILS_ID AS incidentdetails_id, new_time AS datetime_pst, new_severity AS severity, new_x AS x, new_y AS y,
+    new_type AS collision_type, CAST(hour(new_time) AS INTEGER) AS hour,
+    list_filter([CASE WHEN new_severity IS DISTINCT FROM SEVERITY THEN 'severity' END,
+                 CASE WHEN new_type IS DISTINCT FROM COLLISION_TYPE THEN 'collision_type' END,
+                 CASE WHEN new_time IS DISTINCT FROM parsed_time THEN 'time' END,
+                 CASE WHEN moved THEN 'coordinates' END], lambda r: r IS NOT NULL) AS repairs
+  FROM mended WHERE new_time IS NOT NULL AND new_severity IN ({SEVERITY_LIST}) AND new_type IN ({CLASS_LIST})
+    AND {_INSIDE("new_x", "new_y")})
+SELECT * EXCLUDE (repairs), {TIME_BIN_CASE} END AS time_bin, repairs FROM repaired"""

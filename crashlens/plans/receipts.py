@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.operators import receipts
+from crashlens.operators import delays, hotspots, receipts
 from crashlens.plans.reports_sql import PARSED_REPORTS_CTE
 from crashlens.session import new_table_path, shared_dir
 from crashlens.sources.tables import read_table
@@ -89,3 +91,45 @@ def blackspots_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def double_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accidents that several agencies probably reported under different ids."""
     return receipts.double_reports(receipts.newest_versions(read_table(spark, base_dir, "report_receipts")))
+
+
+# What the stream of receipts must lead to.
+MONTHLY_CASUALTIES_SQL = f"""
+WITH accident_reports AS ({CURRENT_REPORTS_SQL}), {PARSED_REPORTS_CTE}
+SELECT date_trunc('month', parsed_time)::DATE AS month, count(*) AS reports,
+  coalesce(sum(killed_total), 0)::BIGINT AS killed, coalesce(sum(injured_total), 0)::BIGINT AS injured
+FROM parsed_reports WHERE parsed_time IS NOT NULL GROUP BY ALL"""
+
+LAST_KNOWN_MONTH = dt.date(2011, 12, 1)
+
+EXPECTED_LATE_REPORTS_SQL = f"""
+WITH accident_reports AS (
+  SELECT * FROM report_receipts QUALIFY row_number() OVER (PARTITION BY INCIDENTDETAILS_ID ORDER BY received_at, receipt_id) = 1),
+{PARSED_REPORTS_CTE},
+cells AS (
+  SELECT date_trunc('month', parsed_time)::DATE AS month,
+    datediff('month', parsed_time, received_at) AS delay,
+    datediff('month', parsed_time, DATE '{LAST_KNOWN_MONTH}') AS age, count(*) AS n
+  FROM parsed_reports WHERE parsed_time IS NOT NULL GROUP BY ALL HAVING delay >= 0),
+factors AS (
+  SELECT d, sum(n) FILTER (delay <= d + 1) / sum(n) FILTER (delay <= d) AS factor
+  FROM cells, range(0, 2000) AS steps(d) WHERE d + 1 <= age GROUP BY d),
+months AS (
+  SELECT month, age, coalesce(sum(n) FILTER (delay <= age), 0)::BIGINT AS reported, sum(n)::BIGINT AS finally_reported
+  FROM cells WHERE age >= 0 GROUP BY ALL)
+SELECT month, reported, reported * coalesce((SELECT product(coalesce(factor, 1)) FROM factors WHERE d >= age), 1) AS expected,
+  finally_reported
+FROM months"""
+
+
+def expected_late_reports(spark: SparkSession, base_dir: str, last_month: dt.date = LAST_KNOWN_MONTH,
+                          output_root: str | None = None) -> DataFrame:
+    """How many accidents each month will finally count, judged at the end of ``last_month`` by usual filing delays."""
+    path = new_table_path(output_root or shared_dir(spark), "filing_delays")
+    delays.filing_delays(read_table(spark, base_dir, "report_receipts")).write.parquet(path)
+    return delays.expected_reports(spark.read.parquet(path), last_month)
+
+
+def accident_hotspots(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stretches of road where accidents crowd together, with their deaths and injuries."""
+    return hotspots.accident_hotspots(current_reports(spark, base_dir, output_root))

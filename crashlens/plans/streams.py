@@ -1,4 +1,4 @@
-"""Streaming jobs bound to the report table: each runs its stream over all available files and
+"""Streaming jobs bound to the report tables: each runs its stream over all available files and
 returns the resulting table."""
 
 from __future__ import annotations
@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.session import new_table_path, shared_dir
-from crashlens.sources.tables import read_reports, table_path
-from crashlens.streaming import hourly, ingest
+from crashlens.sources.tables import read_reports, read_table, table_path
+from crashlens.streaming import casualties, hourly, ingest
 
 
 def _source(base_dir: str, name: str = "accident_reports") -> str:
@@ -31,3 +31,13 @@ def stream_hourly_counts(spark: SparkSession, base_dir: str, output_root: str |
                                        f"{run}/tables", f"{run}/checkpoint")
     query.awaitTermination()
     return hourly.read_hourly_counts(spark, f"{run}/tables")
+
+
+def stream_monthly_casualties(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Maintain each month's accidents, deaths and injuries from the stream of receipts; return the final table."""
+    run = new_table_path(output_root or shared_dir(spark), "casualty_stream")
+    query = casualties.start_monthly_casualties(
+        spark, _source(base_dir, "report_receipts"), read_table(spark, base_dir, "report_receipts").schema,
+        f"{run}/tables", f"{run}/checkpoint")
+    query.awaitTermination()
+    return casualties.read_monthly_casualties(spark, f"{run}/tables")

@@ -1,5 +1,6 @@
 """Every job that states its result as DuckDB SQL must agree with it on the sf0.01 tables."""
 
+import datetime as dt
 import math
 import os
 
@@ -34,6 +35,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:  # pandas reads DuckDB's dates as timestamps
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
