@@ -10,7 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import features, models, quality, splits
+from crashlens.functions.names import tidy_name
+from crashlens.operators import features, metrics, models, quality, rare_classes, splits
 from crashlens.plans.exploration import PREPARE_CLASSIFICATION_SQL
 from crashlens.session import new_table_path, shared_dir
 from crashlens.sources.tables import read_reports, read_table, with_row_key
@@ -146,3 +147,27 @@ def model_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 MODEL_PARAMETERS_SQL = """SELECT DISTINCT model, layer, CAST("row" AS INTEGER) AS "row", CAST(col AS INTEGER) AS col, value
 FROM model_parameters WHERE model IN ('softmax_tuned', 'mlp_tuned')"""
+
+
+def classifier_improvements(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Whether class weights, prior correction or more features let the classifier recognise rare collision types.
+
+    Every variant is fitted on the training split and measured on the test split; its scored rows go to the table
+    ``improvement_scores``.
+    """
+    root = output_root or shared_dir(spark)
+    raw = with_row_key(read_reports(spark, base_dir), [*KEYED_COLUMNS, "LOCATION_TEXT"], ROW_KEY)
+    clean = quality.clean_reports(raw, extra=[ROW_KEY, "LOCATION_TEXT"]).withColumns({
+        "weekday": F.weekday("datetime_pst").cast("string"), "location": tidy_name(F.col("LOCATION_TEXT"))})
+    flags = ["weekday", "time_bin", "location"]
+    keyed_path, split_path = new_table_path(root, "improvement_rows"), new_table_path(root, "improvement_splits")
+    features.classification_rows(clean, keep=[ROW_KEY, *flags]).write.parquet(keyed_path)
+    splits.holdout_split(spark.read.parquet(keyed_path), ROW_KEY).write.parquet(split_path)
+    rows = spark.read.parquet(split_path)
+    objectives, scored = rare_classes.scored_variants(
+        rows.filter("split = 'train'"), rows.filter("split = 'test'").drop(ROW_KEY), flags)
+    scores_path = new_table_path(root, "improvement_scores")
+    scored.write.parquet(scores_path)
+    reached = spark.createDataFrame(list(objectives.items()), "variant string, objective double")
+    return reached.join(metrics.metric_summary(spark.read.parquet(scores_path), model="variant"), "variant").select(
+        "variant", "objective", "accuracy", "balanced_accuracy", "macro_precision", "macro_recall", "macro_f1", "macro_ap")
