@@ -155,12 +155,14 @@ def _searcher(size: int, kind: str, k: int, window: tuple[int, int] | None) -> C
 
 def _search(anchors: DataFrame, trees: DataFrame, same_label: bool, search: Callable, k: int) -> DataFrame:
     """The ``k`` best rows over all trees, with their ``rank``, for each anchor and score of a positive."""
-    groups = max(1, trees.count())
+    # Two trees a group, as each group gets its own copy of the anchors.
+    groups = max(1, -(-trees.count() // 2))
     asked = anchors.select(F.col("label").alias("anchor_label"), F.col("ids").alias("anchor_ids"), F.col("vectors").alias("anchors"),
                            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("tree_group"))
     grouped = trees.withColumn("tree_group", F.pmod("pack", F.lit(groups)).cast("int"))
     same = F.col("label") == F.col("anchor_label")
-    pairs = asked.join(grouped, "tree_group").filter(same if same_label else ~same)
+    # Spark takes the copied anchors for few and would broadcast them through the driver.
+    pairs = asked.join(grouped.hint("merge"), "tree_group").filter(same if same_label else ~same)
     found = pairs.select("anchor_ids", "anchors", "pack", "ids", "vectors").mapInArrow(search, _FOUND)
     order = Window.partitionBy("anchor_id", "positive_score").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -50,6 +50,14 @@ def test_negatives_match_all_pairs(spark, vectors, monkeypatch, tree_rows, facto
     assert sorted(map(tuple, found.collect())) == plain(rows)
 
 
+def test_anchors_and_trees_meet_without_a_broadcast(spark):
+    packs = [hard_negatives.packed(spark.range(400).select("id", (F.col("id") % 3).alias("label"), F.array(F.col("id")).alias("vector")),
+                                   rows, "f8", F.col("vector")[0]) for rows in (20, 50)]
+    found = hard_negatives._search(*packs, True, hard_negatives._searcher(1, "f8", 2, None), 2)
+    assert found.count() == 800
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_leaves_hold_every_row_once(spark):
     values = np.random.default_rng(1).normal(size=(1_000, 3))
     leaves = hard_negatives.tiles(values, 50)
