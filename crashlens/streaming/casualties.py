@@ -6,6 +6,7 @@ own share, so a total can fall and a report can change its month. Receipts may c
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,7 +22,9 @@ from crashlens.streaming.batches import read_batches, write_batch
 
 # Stands for the month of a report whose time can't be read.
 NO_MONTH = -1_000_000_000
-VERSION = "received long, receipt_id long, month long, killed long, injured long"
+# Reports are remembered by the bucket, since a call for each of them costs far more than the work on it.
+BUCKETS = 1 << 11
+VERSIONS = "versions string"
 CHANGES = "month long, reports long, killed long, injured long"
 TOTALS = "month date, reports long, killed long, injured long"
 
@@ -37,19 +40,28 @@ def report_versions(receipts: DataFrame) -> DataFrame:
         F.coalesce(F.col("injured_total").cast("long"), F.lit(0)).alias("injured"))
 
 
-def replace_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember the newest version of one report; return what changes in the months of the old and the new one."""
-    old = newest = tuple(state.get) if state.exists else None
+def replace_versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember the newest version of each report in a bucket; return what changes in the months of old and new ones."""
+    newest = {report: tuple(version) for report, *version in json.loads(state.get[0])} if state.exists else {}
+    replaced: dict[str, tuple | None] = {}
     for frame in frames:
-        for version in zip(*[frame[c].tolist() for c in ("received", "receipt_id", "month", "killed", "injured")]):
-            if newest is None or version[:2] > newest[:2]:
-                newest = version
-    if newest == old:
+        for report, *values in zip(*[frame[c].tolist() for c in (ID, "received", "receipt_id", "month", "killed", "injured")]):
+            known, version = newest.get(report), tuple(values)
+            if known is None or version[:2] > known[:2]:
+                replaced.setdefault(report, known)
+                newest[report] = version
+    if not replaced:
         return
-    state.update(newest)
-    changes = [(v[2], sign, sign * v[3], sign * v[4]) for v, sign in ((old, -1), (newest, 1)) if v and v[2] != NO_MONTH]
+    state.update((json.dumps([[report, *version] for report, version in newest.items()]),))
+    changes: dict[int, list[int]] = {}
+    for report, old in replaced.items():
+        for version, sign in ((old, -1), (newest[report], 1)):
+            if version and version[2] != NO_MONTH:
+                month = changes.setdefault(version[2], [0, 0, 0])
+                for place, value in enumerate((1, *version[3:])):
+                    month[place] += sign * value
     if changes:
-        yield pd.DataFrame(changes, columns=["month", "reports", "killed", "injured"])
+        yield pd.DataFrame([(month, *sums) for month, sums in changes.items()], columns=["month", "reports", "killed", "injured"])
 
 
 def _newest_totals(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
@@ -66,8 +78,9 @@ def start_monthly_casualties(spark: SparkSession, source: str, schema: StructTyp
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = report_versions(reader.parquet(source)).groupBy(ID).applyInPandasWithState(
-        replace_version, CHANGES, VERSION, "update", GroupStateTimeout.NoTimeout)
+    versions = report_versions(reader.parquet(source)).withColumn("bucket", F.pmod(F.xxhash64(ID), F.lit(BUCKETS)))
+    changes = versions.groupBy("bucket").applyInPandasWithState(
+        replace_versions, CHANGES, VERSIONS, "update", GroupStateTimeout.NoTimeout)
     table = f"{output_root.rstrip('/')}/monthly_casualties"
 
     def publish(batch: DataFrame, batch_id: int) -> None:

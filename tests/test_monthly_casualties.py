@@ -44,3 +44,20 @@ def test_table_is_right_after_every_restart(spark, tmp_path):
         got = sorted(tuple(r) for r in casualties.read_monthly_casualties(spark, out).collect())
         assert got == sorted(tuple(r) for r in _expected(read.dropDuplicates(["receipt_id"])).collect())
     assert [r[:2] for r in got] == [(dt.date(2011, 3, 1), 6)]
+
+
+def test_many_reports_take_few_calls(spark, tmp_path, monkeypatch):
+    # Made-up receipts: two versions of each report, of which the newer one moves it to the next month.
+    monkeypatch.setattr(casualties, "BUCKETS", 3)
+    newer = F.col("id") >= 500
+    spark.range(1_000).select(
+        F.col("id").alias("receipt_id"), F.lit("2012-01-01").cast("timestamp_ntz").alias("received_at"),
+        F.concat(F.lit("r"), F.col("id") % 500).alias("INCIDENTDETAILS_ID"),
+        F.when(newer, "2011-05-02 10:00").otherwise("2011-04-02 10:00").alias("DATETIME_PST"),
+        F.lit(1).alias("killed_total"), newer.cast("int").alias("injured_total")).write.parquet(str(tmp_path / "source"))
+    schema = spark.read.parquet(str(tmp_path / "source")).schema
+    query = casualties.start_monthly_casualties(spark, str(tmp_path / "source"), schema, str(tmp_path / "out"), str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert [tuple(r) for r in casualties.read_monthly_casualties(spark, str(tmp_path / "out")).collect()] == [
+        (dt.date(2011, 5, 1), 500, 500, 500)]
+    assert sum(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]) == 3
