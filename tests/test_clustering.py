@@ -136,3 +136,15 @@ def test_sweep_reports_one_row_per_k(spark, data_root):
     for before, row in zip(rows, rows[1:]):
         assert math.isclose(row["reduction"], 100 * (before["wcss"] - row["wcss"]) / before["wcss"])
         assert -1 <= row["silhouette"] <= 1 and row["min_size"] > 0
+
+
+def test_whole_tiles_get_the_labels_of_their_rows():
+    rng = np.random.default_rng(4)
+    x = np.column_stack([rng.normal(size=(60_000, 2)), rng.integers(0, 2, 60_000)])
+    pack = kmeans._Pack(x[kmeans._tiled(x)].tobytes(), 3)
+    assert sorted(map(tuple, pack.x)) == sorted(map(tuple, x))
+    for k in (1, 2, 7):
+        centers = x[:k]
+        _, whole, rows, _ = pack.nearest(centers)
+        assert (pack.labels(centers) == ((pack.x[:, None, :] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)).all()
+        assert whole.any() and len(rows) < 0.7 * len(x)
