@@ -148,3 +148,15 @@ def test_whole_tiles_get_the_labels_of_their_rows():
         _, whole, rows, _ = pack.nearest(centers)
         assert (pack.labels(centers) == ((pack.x[:, None, :] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)).all()
         assert whole.any() and len(rows) < 0.7 * len(x)
+
+
+def test_boxes_to_compare_grow_more_slowly_than_the_rows(monkeypatch):
+    rng, plain, compared = np.random.default_rng(4), kmeans._squared_distances, []
+    monkeypatch.setattr(kmeans, "_squared_distances", lambda x, c: (compared.append(len(x)), plain(x, c))[1])
+    boxes = []
+    for n in (20_000, 320_000):
+        x = rng.normal(size=(n, 2))
+        compared.clear()
+        kmeans._Pack(x[kmeans._tiled(x)].tobytes(), 2).nearest(np.array([[-1.0, 0.0], [1.0, 0.0], [0.0, 2.0]]))
+        boxes.append(sum(compared))
+    assert boxes[1] < 8 * boxes[0]
