@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from crashlens.operators import trainer
 from crashlens.operators.tiles import Tiles, tiled
 
 
@@ -20,3 +21,31 @@ def test_every_level_of_tiles_covers_all_rows(rows):
         assert tiles.sizes[start:stop].sum() == rows
     whole, answers, single = tiles.settle(lambda middle, half: (middle[:, 0] > 0, np.abs(middle[:, 0]) > half[:, 0]))
     assert (tiles.spread(whole, answers, single, x[single, 0] > 0) == (x[:, 0] > 0)).all()
+
+
+@pytest.mark.parametrize("kind, hidden", [("softmax", None), ("mlp", 12)])
+def test_hits_of_whole_tiles_equal_those_of_their_rows(kind, hidden):
+    x, draw = _places(60_000), np.random.default_rng(5)
+    labels, tiles = draw.integers(0, 4, len(x)), Tiles(x)
+    by_class = tiles.gathered(np.add, np.eye(4)[labels])
+    for seed in range(5):
+        spec = trainer.ModelSpec("m", kind, 0.1, 8, 1, ("split", "train", True), hidden_size=hidden, seed=seed)
+        layers = tuple((w, b + draw.normal(0, 0.1, b.shape)) for w, b in trainer.initial_layers(spec, 3, 4))
+        expected = (trainer._probabilities(layers, x).argmax(axis=1) == labels).sum()
+        assert trainer.count_hits(tiles, by_class, labels, layers) == expected
+        assert len(tiles.settle(lambda m, h: trainer._top_class(layers, m, h))[2]) < 0.5 * len(x)
+
+
+def test_models_trained_side_by_side_equal_single_ones():
+    draw, learners = np.random.default_rng(6), []
+    for n, rate in ((100, 0.1), (93, 0.3), (100, 0.2)):
+        labels = draw.integers(0, 3, n)
+        spec = trainer.ModelSpec("m", "mlp", rate, 8, 3, ("split", "train", True), hidden_size=5)
+        data = draw.normal(size=(n, 2)), labels, np.arange(n), np.eye(3)[labels]
+        learners.append([trainer._Learner(data, trainer._task_plan(spec), trainer.initial_layers(spec, 2, 3), 0, 3) for _ in range(2)])
+    for _ in range(3):
+        together = trainer._train_epoch([pair[0] for pair in learners])
+        for (epoch, loss, accuracy, layers), (_, one) in zip(together, learners):
+            alone = trainer._train_epoch([one])[0]
+            assert (epoch, loss, accuracy) == pytest.approx(alone[:3])
+            assert all(np.allclose(a, b) for own, other in zip(layers, alone[3]) for a, b in zip(own, other))
