@@ -8,9 +8,11 @@ Single places are only compared where a cell's counts leave it open.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from crashlens.session import ensure_checkpoint_dir
 from crashlens.spec import DEFAULT_SPEC, StudySpec
 
 CELLS_PER_REACH = 10
+# How often cells are halved at most, and the places in one, where reports are just dense, from which on they are.
+MOST_LEVELS, PLACES_PER_CELL = 6, 4
 # More than the earth's curvature and rounding change over a few hundred metres.
 _SLACK = 1e-3
 # A cell is one number: its column times this, and its row.
@@ -34,106 +38,172 @@ def distance(x: Column, y: Column, other_x: Column, other_y: Column) -> Column:
 
 
 class Grid:
-    """Cells of about a tenth of the reach, and how the cells around one lie to it."""
+    """Nested cells, and how the cells around one lie to it. The largest are a tenth of the reach; each level halves them."""
 
     def __init__(self, metres: float, spec: StudySpec) -> None:
-        degree = math.radians(EARTH_RADIUS)
-        narrow, wide = sorted(math.cos(math.radians(y)) for y in spec.y_bounds)
+        self.metres, self.degree = metres, math.radians(EARTH_RADIUS)
+        self.narrow, self.wide = sorted(math.cos(math.radians(y)) for y in spec.y_bounds)
         if spec.y_bounds[0] < 0 < spec.y_bounds[1]:
-            wide = 1.0
-        self.height = metres / CELLS_PER_REACH / degree
-        self.width = self.height / wide
-        steps = math.ceil(CELLS_PER_REACH * wide / narrow) + 2
-        self.within, self.across = [], []
-        for i in range(-steps, steps + 1):
-            for j in range(-steps, steps + 1):
-                least = math.hypot(max(abs(i) - 1, 0) * self.width * narrow, max(abs(j) - 1, 0) * self.height) * degree
-                most = math.hypot((abs(i) + 1) * self.width * wide, (abs(j) + 1) * self.height) * degree
-                if most * (1 + _SLACK) <= metres:
-                    self.within.append(i * _COLUMN + j)
-                elif least * (1 - _SLACK) <= metres:
-                    self.across.append(i * _COLUMN + j)
-        self.steps = steps
-
-    def cell(self, x: Column, y: Column) -> Column:
-        return F.floor(x / self.width) * _COLUMN + F.floor(y / self.height)
-
-
-def _with_near(df: DataFrame, offsets: list[int]) -> DataFrame:
-    """Each row once for every cell at the given offsets, named ``near``."""
-    steps = F.array(*[F.lit(step).cast("long") for step in offsets])
-    return df.withColumn("near", F.explode(steps)).withColumn("near", F.col("near") + F.col("cell"))
-
-
-def _near_totals(cells: DataFrame, of: DataFrame, offsets: list[int], name: str) -> DataFrame:
-    """For each cell of ``of``, the reports in the cells at the given offsets."""
+            self.wide = 1.0
+        self.height = metres / CELLS_PER_REACH / self.degree
+        self.width = self.height / self.wide
+        self.steps = math.ceil(CELLS_PER_REACH * self.wide / self.narrow) + 2
+        self.within, self.across = self.steps_around(0)
+
+    def cell(self, x: Column, y: Column, level: int = 0) -> Column:
+        return F.floor(x / self.width * 2 ** level) * _COLUMN + F.floor(y / self.height * 2 ** level)
+
+    def around(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the cells around one, by column and row: whether they lie within reach as a whole, and whether only in part."""
+        most = self.steps << level
+        i, j = (abs(v) for v in np.ogrid[-most:most + 1, -most:most + 1])
+        width, height = self.width * self.degree / 2 ** level, self.height * self.degree / 2 ** level
+        nearest = np.hypot(np.maximum(i - 1, 0) * width * self.narrow, np.maximum(j - 1, 0) * height)
+        farthest = np.hypot((i + 1) * width * self.wide, (j + 1) * height)
+        within = farthest * (1 + _SLACK) <= self.metres
+        return within, ~within & (nearest * (1 - _SLACK) <= self.metres)
+
+    def steps_around(self, level: int) -> tuple[list[int], list[int]]:
+        """What to add to a cell for those within its reach, and for those partly within."""
+        return tuple(((i - (self.steps << level)) * _COLUMN + j - (self.steps << level)).tolist()
+                     for i, j in map(np.nonzero, self.around(level)))
+
+
+    def close(self, x: Column, y: Column, other_x: Column, other_y: Column) -> Column:
+        """Whether two places are within reach of each other. Only where a flat map leaves that open is the distance worked out."""
+        east, north = F.abs(x - other_x) * self.degree, F.abs(y - other_y) * self.degree
+        most, nearest = (F.sqrt(east * east * scale ** 2 + north * north) for scale in (self.wide, self.narrow))
+        return F.when(most * (1 + _SLACK) <= self.metres, True).when(nearest * (1 - _SLACK) > self.metres, False).otherwise(
+            distance(x, y, other_x, other_y) <= self.metres)
+
+
+def _parts(cell: Column) -> tuple[Column, Column]:
+    """Column and row of a cell."""
+    column = F.shiftright(cell + _COLUMN // 2, 32)
+    return column, cell - column * _COLUMN
+
+
+def _judge(grid: Grid, level: int, least: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Finds the cells of a block with ``sure`` reports within reach of all their places, unless too few lie near for a dense one.
+
+    A block comes with its surroundings, half a block on each side. Large cells are judged first, and only what they leave
+    open is judged by smaller ones.
+    """
+    edge, side = grid.steps << level, 4 * grid.steps << level
+    # Reports within reach fill one run of rows in each column.
+    runs = [[np.where(found.any(axis=1), found.sum(axis=1) // 2, -1) for found in (within, within | across)]
+            for within, across in map(grid.around, range(level + 1))]
+
+    def judge(block: pd.DataFrame) -> pd.DataFrame:
+        first = [(int(block[c].iloc[0]) * 2 - 1) * edge for c in ("block_column", "block_row")]
+        columns, rows = block["column"].to_numpy() - first[0], block["row"].to_numpy() - first[1]
+        counts = np.zeros((side, side), np.int64)
+        counts[columns, rows] = block["n"]
+        inner = (columns >= edge) & (columns < side - edge) & (rows >= edge) & (rows < side - edge)
+        columns, rows, out = columns[inner], rows[inner], []
+        for depth in range(level + 1):
+            size = 1 << (level - depth)
+            sums = np.pad(counts.reshape(side // size, size, -1, size).sum(axis=(1, 3)).cumsum(axis=1), ((0, 0), (1, 0)))
+            cells, of = np.unique(columns // size * side + rows // size, return_inverse=True)
+            i, j = np.divmod(cells, side)
+            sure, most = (sum(sums[i + step, j + run + 1] - sums[i + step, j - run]
+                              for step, run in enumerate(ends, -(grid.steps << depth)) if run >= 0) for ends in runs[depth])
+            kept = ((sure >= least) if depth < level else (most >= least))[of]
+            out.append((columns[kept], rows[kept], sure[of][kept]))
+            left = ((sure < least) & (most >= least))[of]
+            columns, rows = columns[left], rows[left]
+        columns, rows, sure = (np.concatenate(c) for c in zip(*out))
+        return pd.DataFrame({"cell": (columns + first[0]) * _COLUMN + rows + first[1], "sure": sure})
+
+    return judge
+
+
+def _blocks(cells: DataFrame, grid: Grid, level: int, least: int) -> DataFrame:
+    """Each cell once for each of the four blocks that it lies in or near, without blocks that hold too few reports."""
+    column, row = _parts(F.col("cell"))
+    edge = grid.steps << level
+    sides = [F.explode(F.array(*[F.floor((F.col(c) + step) / (2 * edge)) for step in (-edge, edge)])) for c in ("column", "row")]
+    near = cells.select(column.alias("column"), row.alias("row"), "n").withColumn("block_column", sides[0]).withColumn("block_row", sides[1])
+    busy = near.groupBy("block_column", "block_row").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).drop("n")
+    return near.join(busy, ["block_column", "block_row"], "left_semi")
+
+
+def dense_places(places: DataFrame, grid: Grid, least: int) -> DataFrame:
+    """The rows of ``places`` (x, y, cell, n) that have at least ``least`` reports within reach.
+
+    The more places there are, the smaller are the cells. What their counts leave open then lies in thinner bands, so that
+    the places compared one by one grow no faster than all places.
+    """
+    different, reports = places.agg(F.count("*"), F.sum("n")).first()
+    crowd = least * different / max(1, reports or 0) / (math.pi * CELLS_PER_REACH ** 2)
+    level = min(MOST_LEVELS, max(0, math.ceil(math.log(max(crowd, 1e-9) / PLACES_PER_CELL, 4))))
+    own = places.drop("cell").withColumn("cell", grid.cell(F.col("x"), F.col("y"), level))
+    cells = own.groupBy("cell").agg(F.sum("n").alias("n")).checkpoint()
+    judged = _blocks(cells, grid, level, least).groupBy("block_column", "block_row").applyInPandas(
+        _judge(grid, level, least), "cell long, sure long").checkpoint()
+    settled = own.join(judged.filter(F.col("sure") >= least), "cell", "left_semi")
+    unsettled = judged.filter(F.col("sure") < least)
+    steps = places.sparkSession.createDataFrame(pd.DataFrame({"step": grid.steps_around(level)[1]}), "step long")
+    near = unsettled.crossJoin(F.broadcast(steps)).withColumn("near", F.col("cell") + F.col("step")).drop("step")
+    others = own.select(F.col("cell").alias("near"), F.col("x").alias("ox"), F.col("y").alias("oy"), F.col("n").alias("on"))
     # Spark takes the multiplied rows for few and would broadcast them.
-    others = cells.select(F.col("cell").alias("near"), "n").hint("merge")
-    return _with_near(of.select("cell"), offsets).join(others, "near").groupBy("cell").agg(F.sum("n").alias(name))
-
-
-def dense_places(places: DataFrame, grid: Grid, metres: float, least: int) -> DataFrame:
-    """The rows of ``places`` (x, y, cell, n) that have at least ``least`` reports within reach."""
-    cells = places.groupBy("cell").agg(F.sum("n").alias("n")).checkpoint()
-    # Coarse cells are wider than the reach; where nine of them hold too few reports, no report is dense.
-    size = grid.steps
-    column = F.floor((F.col("cell") + _COLUMN // 2) / _COLUMN)
-    coarse = cells.withColumn("coarse", F.floor(column / size) * _COLUMN + F.floor((F.col("cell") - column * _COLUMN) / size))
-    blocks = coarse.groupBy(F.col("coarse").alias("cell")).agg(F.sum("n").alias("n"))
-    nine = [i * _COLUMN + j for i in (-1, 0, 1) for j in (-1, 0, 1)]
-    busy = _near_totals(blocks, blocks, nine, "near").filter(F.col("near") >= least).select(F.col("cell").alias("coarse"))
-    candidates = coarse.join(busy, "coarse", "left_semi").select("cell")
-    sure = _near_totals(cells, candidates, grid.within, "sure")
-    open_ = _near_totals(cells, candidates, grid.across, "open")
-    judged = sure.join(open_, "cell", "left").fillna(0, ["open"]).filter(
-        F.col("sure") + F.col("open") >= least).checkpoint()
-    settled = places.join(judged.filter(F.col("sure") >= least).select("cell"), "cell", "left_semi")
-    unsettled = places.join(judged.filter(F.col("sure") < least).select("cell", "sure"), "cell")
-    others = places.select(F.col("cell").alias("near"), F.col("x").alias("ox"), F.col("y").alias("oy"), F.col("n").alias("on")).hint("merge")
-    counted = _with_near(unsettled, grid.across).join(others, "near").filter(
-        distance(F.col("x"), F.col("y"), F.col("ox"), F.col("oy")) <= metres).groupBy("x", "y").agg(F.sum("on").alias("close"))
-    found = unsettled.join(counted, ["x", "y"], "left").filter(F.col("sure") + F.coalesce("close", F.lit(0)) >= least)
-    return settled.select("x", "y", "cell", "n").unionByName(found.select("x", "y", "cell", "n"))
+    pairs = near.join(others.hint("merge"), "near").join(own.hint("merge"), "cell")
+    close = F.when(grid.close(*map(F.col, ("x", "y", "ox", "oy"))), F.col("on")).otherwise(0)
+    found = pairs.groupBy("x", "y", "n", "sure").agg(F.sum(close).alias("close")).filter(F.col("sure") + F.col("close") >= least)
+    return settled.select("x", "y", "n").unionByName(found.select("x", "y", "n")).withColumn("cell", grid.cell(F.col("x"), F.col("y")))
 
 
 class _Groups:
-    """Cells that belong together."""
+    """Cells that belong together; a group goes by the position of one of its cells."""
+
+    def __init__(self, cells: np.ndarray) -> None:
+        self.cells, self.of = np.sort(cells), np.arange(len(cells))
+
+    def apart(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the pairs of cells that lie ``step`` apart and are in different groups."""
+        at = np.searchsorted(self.cells, self.cells + step)
+        own = np.flatnonzero(at < len(at))
+        own = own[self.cells[at[own]] == self.cells[own] + step]
+        own = own[self.of[own] != self.of[at[own]]]
+        return own, at[own]
 
-    def __init__(self, cells: Iterable[int]) -> None:
-        self.above = {c: c for c in cells}
+    def link(self, a: np.ndarray, b: np.ndarray) -> None:
+        above: dict[int, int] = {}
 
-    def top(self, cell: int) -> int:
-        while self.above[cell] != cell:
-            self.above[cell] = cell = self.above[self.above[cell]]
-        return cell
+        def top(group: int) -> int:
+            while group in above:
+                # Halving the way keeps it short.
+                above[group] = group = above.get(above[group], above[group])
+            return group
 
-    def link(self, a: int, b: int) -> None:
-        self.above[self.top(a)] = self.top(b)
+        for one, other in np.unique(np.stack([self.of[a], self.of[b]], axis=1), axis=0).tolist():
+            one, other = top(one), top(other)
+            if one != other:
+                above[one] = other
+        groups, at = np.unique(self.of, return_inverse=True)
+        self.of = np.array([top(g) for g in groups.tolist()], np.int64)[at]
 
 
-def linked_cells(dense: DataFrame, grid: Grid, metres: float) -> DataFrame:
+def linked_cells(dense: DataFrame, grid: Grid) -> DataFrame:
     """The hotspot of each cell with dense places.
 
     Dense places fit in a few circles per hotspot, at most one for each ``share`` of all reports. So the number of their
     cells depends on the share and not on the number of reports, and the driver can link them.
     """
     spark = dense.sparkSession
-    cells = [r["cell"] for r in dense.select("cell").distinct().collect()]
-    groups = _Groups(cells)
-    for cell in cells:
-        for step in grid.within:
-            if cell + step in groups.above:
-                groups.link(cell, cell + step)
-    unsure = [(cell, cell + step) for cell in cells for step in grid.across
-              if step > 0 and cell + step in groups.above and groups.top(cell) != groups.top(cell + step)]
-    if unsure:
-        pairs = spark.createDataFrame(unsure, "cell long, near long")
+    groups = _Groups(np.array([r["cell"] for r in dense.select("cell").distinct().collect()], np.int64))
+    for step in grid.within:
+        if step > 0:
+            groups.link(*groups.apart(step))
+    unsure = np.concatenate([np.stack(groups.apart(step), axis=1) for step in grid.across if step > 0])
+    if len(unsure):
+        pairs = spark.createDataFrame(pd.DataFrame(groups.cells[unsure], columns=["cell", "near"]), "cell long, near long")
         others = dense.select(F.col("cell").alias("near"), F.col("x").alias("ox"), F.col("y").alias("oy"))
         close = pairs.join(dense, "cell").join(others, "near").filter(
-            distance(F.col("x"), F.col("y"), F.col("ox"), F.col("oy")) <= metres).select("cell", "near").distinct()
-        for row in close.collect():
-            groups.link(row["cell"], row["near"])
-    return spark.createDataFrame([(c, groups.top(c)) for c in cells], "cell long, spot long")
+            grid.close(*map(F.col, ("x", "y", "ox", "oy")))).select("cell", "near").distinct()
+        found = np.array([(r["cell"], r["near"]) for r in close.collect()], np.int64).reshape(-1, 2)
+        groups.link(*np.searchsorted(groups.cells, found).T)
+    return spark.createDataFrame(pd.DataFrame({"cell": groups.cells, "spot": groups.of}), "cell long, spot long")
 
 
 def accident_hotspots(current: DataFrame, share: float = 0.003, metres: float = 100.0,
@@ -149,8 +219,8 @@ def accident_hotspots(current: DataFrame, share: float = 0.003, metres: float =
     ensure_checkpoint_dir(current.sparkSession)
     places = reports.groupBy("x", "y", "cell").agg(F.count("*").alias("n")).checkpoint()
     least = max(1, math.ceil(Fraction(str(share)) * inside.count()))
-    dense = dense_places(places, grid, metres, least).checkpoint()
-    spots = linked_cells(dense, grid, metres)
+    dense = dense_places(places, grid, least).checkpoint()
+    spots = linked_cells(dense, grid)
     members = reports.join(dense.select("x", "y"), ["x", "y"], "left_semi").join(F.broadcast(spots), "cell")
     named = members.groupBy("spot", tidy_name(F.col("location_text")).alias("location")).agg(
         F.count("*").alias("n"), F.sum("killed_total").alias("killed"), F.sum("injured_total").alias("injured"),

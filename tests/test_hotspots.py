@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from crashlens.operators import hotspots
 from crashlens.operators.hotspots import accident_hotspots
 
 SCHEMA = "incidentdetails_id string, x double, y double, location_text string, killed_total int, injured_total int"
@@ -57,5 +58,19 @@ def test_hotspots_equal_a_comparison_of_all_pairs(spark, seed, share):
         rows, share, 100)
 
 
+@pytest.mark.parametrize("places_per_cell", [0.02, 0.001])
+def test_smaller_cells_for_many_places_find_the_same_hotspots(spark, monkeypatch, places_per_cell):
+    # Made-up reports: two crowded stretches about as far apart as the reach, and a ring that only just counts as dense.
+    draw = random.Random(7)
+    points = [(draw.gauss(x, 0.0003), draw.gauss(14.6, 0.0002)) for x in (121.0, 121.0022) for _ in range(200)]
+    points += [(121.04 + 0.0009 * math.cos(t), 14.55 + 0.0009 * math.sin(t)) for t in range(120)]
+    rows = [(f"r{i:03}", x, y, "Quay", 0, 1) for i, (x, y) in enumerate(points)]
+    monkeypatch.setattr(hotspots, "PLACES_PER_CELL", places_per_cell)
+    for share in (0.05, 0.1):
+        got = accident_hotspots(spark.createDataFrame(rows, SCHEMA), share).orderBy("hotspot").collect()
+        assert [(r["reports"], r["killed"], r["injured"], round(r["x"], 9), round(r["y"], 9), r["location"]) for r in got] == _plain(
+            rows, share, 100)
+
+
 def test_no_reports_have_no_hotspots(spark):
     assert accident_hotspots(spark.createDataFrame([], SCHEMA)).count() == 0
