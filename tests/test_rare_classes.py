@@ -4,9 +4,10 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from crashlens.operators.rare_classes import PENALTY, class_sizes, fit_and_score, without_priors
+from crashlens.operators.rare_classes import PENALTY, Rows, class_sizes, fit_and_score, minimised, without_priors
 
 SCHEMA = "label int, x double, y double, place string"
 
@@ -50,3 +51,23 @@ def test_fit_reaches_the_minimum(spark, weighted):
     for label, before in found.items():
         raised = [before[c] / sizes[c] for c in sizes]
         assert [even[label][c] for c in sizes] == pytest.approx([v / sum(raised) for v in raised])
+
+
+def test_a_fit_takes_few_passes_over_all_rows():
+    # Made-up rows: three classes, two inputs and one of 30 flags each; every tenth row gives the curvature.
+    draw = np.random.default_rng(4)
+    target = draw.choice(3, 30_000, p=[0.7, 0.25, 0.05])
+    frame = pd.DataFrame({"x": draw.normal(target / 3), "y": draw.normal(size=len(target)), "flag": draw.integers(3, 33, len(target)),
+                          "target": target, "weight": 1.0})
+    rows, drawn = (Rows(part, 2, (34, 3)) for part in (frame, frame[::10]))
+    passes, penalised = [], np.ones((34, 1))
+    penalised[2] = 0.0
+
+    def totals(w):
+        passes.append(w)
+        return rows.slope(w)
+
+    reached, w = minimised(totals, drawn, np.zeros((34, 3)), penalised)
+    assert len(passes) <= 15
+    slope = rows.slope(w)[2:].reshape(w.shape) / len(frame) + 2 * PENALTY * penalised * w
+    assert np.abs(slope).max() < 1e-4 and reached < rows.slope(np.zeros((34, 3)))[0] / len(frame)
